@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantpulse.functions.payload import loose_parse, payload_text, reject_reason, suspicious, typed_parse
 from plantpulse.schemas import METRICS
@@ -69,22 +70,52 @@ def reject_messages(messages: DataFrame) -> DataFrame:
     return split_parsed(parsed, False, ["message_id", "publish_ts", "value", F.col("_reason").alias("reason")])
 
 
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.TimestampType, T.TimestampNTZType, T.DateType)
+
+
+def dedupe_copies(df: DataFrame, key: str = "message_id") -> DataFrame:
+    """One row per ``key`` where rows sharing the key are exact copies.
+
+    Text columns join the grouping key (copies agree on them) and
+    fixed-width columns are carried with ``first``, so Spark plans a hash
+    aggregate with a map-side partial step instead of sorting every row.
+    Columns that cannot be grouping keys (maps) fall back to ``first`` too.
+    """
+    keys, carried = [key], []
+    for f in df.schema.fields:
+        if f.name == key:
+            continue
+        if isinstance(f.dataType, _FIXED_WIDTH) or isinstance(f.dataType, T.MapType):
+            carried.append(f.name)
+        else:
+            keys.append(f.name)
+    if not carried:
+        return df.distinct() if len(keys) == len(df.columns) else df.dropDuplicates([key])
+    out = df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carried])
+    return out.select(*df.columns)
+
+
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """One row per ``message_id``; redeliveries repeat the whole row, so any copy serves."""
-    return messages.dropDuplicates(["message_id"])
+    return dedupe_copies(messages, "message_id")
 
 
-def readings(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def readings(
+    messages: DataFrame, extra: tuple[str, ...] = (), columns: tuple[str, ...] = READING_COLUMNS
+) -> DataFrame:
     """Accepted readings, each ``message_id`` once.
 
     A reading id resent under a new message id counts again: only broker
-    redeliveries collapse.  ``extra`` names envelope columns to carry along
-    (``ordering_key``, for instance).
+    redeliveries collapse.  ``columns`` picks the reading columns to keep
+    (message_id is always kept) and ``extra`` names envelope columns to carry
+    along (``ordering_key``, for instance); keeping only what a job needs
+    keeps the de-duplication shuffle narrow.
     """
     cols = ["message_id", "value", "publish_ts", *extra]
     parsed = with_parsed_payload(messages.select(*cols))
-    accepted = split_parsed(parsed, True, [*READING_COLUMNS, *extra])
-    return accepted.dropDuplicates(["message_id"])
+    keep = ["message_id", *[c for c in columns if c != "message_id"], *extra]
+    accepted = split_parsed(parsed, True, keep)
+    return dedupe_copies(accepted, "message_id")
 
 
 def extract_metrics(parsed: DataFrame, metrics: tuple[str, ...] = METRICS) -> DataFrame:

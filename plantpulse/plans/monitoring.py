@@ -22,9 +22,17 @@ from plantpulse.session import use_utc
 from plantpulse.sources.tables import read_band_limits, read_messages
 
 
-def _readings(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+METRIC_READING = ("publish_ts", "temperature", "pressure", "motor_power")
+
+
+def _readings(
+    spark: SparkSession,
+    tables_dir: str,
+    extra: tuple[str, ...] = (),
+    columns: tuple[str, ...] = reading_ops.READING_COLUMNS,
+) -> DataFrame:
     use_utc(spark)
-    return reading_ops.readings(read_messages(spark, tables_dir), extra)
+    return reading_ops.readings(read_messages(spark, tables_dir), extra, columns)
 
 
 def machine_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,18 +42,19 @@ def machine_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     notification.  One parse (map side), one exchange on ``message_id`` to
     drop redeliveries, one tiny exchange of partial aggregates per window.
     """
-    return alert_ops.machine_alerts(_readings(spark, tables_dir))
+    return alert_ops.machine_alerts(_readings(spark, tables_dir, columns=METRIC_READING))
 
 
 def machine_alerts_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The minute alerts per producer (the message ordering key; NULL is one group)."""
-    readings = _readings(spark, tables_dir, ("ordering_key",)).withColumnRenamed("ordering_key", "producer")
+    readings = _readings(spark, tables_dir, ("ordering_key",), METRIC_READING)
+    readings = readings.withColumnRenamed("ordering_key", "producer")
     return alert_ops.machine_alerts(readings, keys=("producer",))
 
 
 def alerts_with_band_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The minute alerts rated against the band table instead of built-in limits."""
-    means = window_means(_readings(spark, tables_dir))
+    means = window_means(_readings(spark, tables_dir, columns=METRIC_READING))
     rated = alert_ops.rate_means_with_table(means, read_band_limits(spark, tables_dir))
     return rated.select(*alert_ops.ALERT_COLUMNS)
 
@@ -80,7 +89,7 @@ def extract_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _metric_mean(spark: SparkSession, tables_dir: str, metric: str) -> DataFrame:
-    means = window_means(_readings(spark, tables_dir), metrics=(metric,))
+    means = window_means(_readings(spark, tables_dir, columns=("publish_ts", metric)), metrics=(metric,))
     return means.select("window_start", "window_end", "mean", "n_values")
 
 
@@ -101,17 +110,17 @@ def mean_motor_power(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute mean temperatures rated green, yellow or red with the alert text."""
-    return alert_ops.metric_status(_readings(spark, tables_dir), "temperature")
+    return alert_ops.metric_status(_readings(spark, tables_dir, columns=("publish_ts", "temperature")), "temperature")
 
 
 def status_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute mean pressures rated green, yellow or red with the alert text."""
-    return alert_ops.metric_status(_readings(spark, tables_dir), "pressure")
+    return alert_ops.metric_status(_readings(spark, tables_dir, columns=("publish_ts", "pressure")), "pressure")
 
 
 def status_motor_power(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute mean motor powers rated green, yellow or red with the alert text."""
-    return alert_ops.metric_status(_readings(spark, tables_dir), "motor_power")
+    return alert_ops.metric_status(_readings(spark, tables_dir, columns=("publish_ts", "motor_power")), "motor_power")
 
 
 def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
