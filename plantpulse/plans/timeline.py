@@ -17,6 +17,7 @@ from plantpulse.operators.sequence import with_next, with_previous
 from plantpulse.operators.windows import ceil_tick, shift, sliding_window_means as sliding_means, window_start
 from plantpulse.plans.monitoring import METRIC_READING, _readings, machine_alerts
 from plantpulse.session import broadcast_if_small, new_run_dir, use_utc
+from plantpulse.sinks.tables import write_json_snapshot
 from plantpulse.sources.tables import read_messages
 
 MINUTE_MICROS = 60_000_000
@@ -120,8 +121,7 @@ def latest_reading(spark: SparkSession, tables_dir: str, snapshot_dir: str | Non
     """
     latest = _latest(_readings(spark, tables_dir), [])
     target = snapshot_dir or f"{new_run_dir(spark, 'latest_reading')}/snapshot"
-    latest.coalesce(1).write.mode("overwrite").json(target)
-    return spark.read.schema(latest.schema).json(target)
+    return write_json_snapshot(latest, target, single_file=True)
 
 
 def latest_reading_per_producer(spark: SparkSession, tables_dir: str) -> DataFrame:

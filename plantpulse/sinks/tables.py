@@ -35,3 +35,20 @@ def append(df: DataFrame, folder: str, partition_by: list[str] | None = None) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
+
+
+#: Timestamp format for JSON snapshots: microsecond precision with offset.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def write_json_snapshot(df: DataFrame, folder: str, single_file: bool = False) -> DataFrame:
+    """Overwrite the JSON snapshot at ``folder`` with ``df`` and return it read back.
+
+    NULL fields are written as ``null`` and timestamps keep microseconds.
+    ``single_file`` is for results of a known single row.
+    """
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP_FORMAT).option(
+        "ignoreNullFields", "false"
+    ).json(folder)
+    return df.sparkSession.read.schema(df.schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(folder)
