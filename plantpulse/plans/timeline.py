@@ -16,7 +16,7 @@ from plantpulse.operators.readings import READING_COLUMNS, split_parsed, with_pa
 from plantpulse.operators.sequence import with_next, with_previous
 from plantpulse.operators.windows import ceil_tick, shift, sliding_window_means as sliding_means, window_start
 from plantpulse.plans.monitoring import METRIC_READING, _readings, machine_alerts
-from plantpulse.session import broadcast_if_small, new_run_dir, use_utc
+from plantpulse.session import new_run_dir, use_utc
 from plantpulse.sinks.tables import write_json_snapshot
 from plantpulse.sources.tables import read_messages
 
@@ -183,7 +183,8 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     within = first.withColumn("_prior_in", F.max("publish_ts").over(w))
     part_max = first.groupBy("_part").agg(F.max("publish_ts").alias("_pmax"))
     wp = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carry = broadcast_if_small(part_max.select("_part", F.max("_pmax").over(wp).alias("_prior_parts")))
+    # One row per scan partition: bounded by the input split count, not rows.
+    carry = F.broadcast(part_max.select("_part", F.max("_pmax").over(wp).alias("_prior_parts")))
     j = within.join(carry, "_part", "left")
     prior = F.greatest(F.col("_prior_in"), F.col("_prior_parts"))
     j = j.withColumn("_prior", prior).withColumn("window_start", window_start(F.col("publish_ts")))
