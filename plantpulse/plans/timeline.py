@@ -172,7 +172,7 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     per partition, so no task sees more than its own split.
     """
     use_utc(spark)
-    m = read_messages(spark, tables_dir).select("message_id", "value", "publish_ts")
+    m = read_messages(spark, tables_dir, keep_order=True).select("message_id", "value", "publish_ts")
     m = m.withColumn("_pos", F.monotonically_increasing_id())
     parsed = with_parsed_payload(m)
     acc = split_parsed(parsed, True, ["message_id", "publish_ts", "_pos"])

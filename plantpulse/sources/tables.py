@@ -22,9 +22,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_messages(spark: SparkSession, tables_dir: str, name: str = "sensor_messages") -> DataFrame:
-    """Stored broker messages: message_id, value, attributes, publish_ts, ordering_key."""
-    return read_table(spark, tables_dir, name).select(*[F.col(f.name) for f in ENVELOPE.fields])
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when the scan yields fewer splits.
+
+    Parquet splits by row group, so a file written as one large row group is
+    read by one task however big it is.  Payload parsing is the expensive
+    step of every job, so such input is redistributed round-robin first.
+    Input already split at least as finely as the parallelism is returned
+    as it is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
+def read_messages(
+    spark: SparkSession, tables_dir: str, name: str = "sensor_messages", keep_order: bool = False
+) -> DataFrame:
+    """Stored broker messages: message_id, value, attributes, publish_ts, ordering_key.
+
+    ``keep_order`` keeps the file order of the scan (no redistribution).
+    """
+    df = read_table(spark, tables_dir, name).select(*[F.col(f.name) for f in ENVELOPE.fields])
+    return df if keep_order else spread(df)
 
 
 def read_band_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
