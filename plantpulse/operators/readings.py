@@ -40,17 +40,23 @@ def with_parsed_payload(messages: DataFrame, value: str = "value") -> DataFrame:
     return staged.select(*keep, "_reason", *fields)
 
 
-def split_parsed(parsed: DataFrame, accepted: bool, columns: list[str | Column]) -> DataFrame:
-    """Rows of a :func:`with_parsed_payload` frame that were accepted (or rejected).
-
-    A plain ``where`` on ``_reason`` would be pushed by the optimizer below the
-    projections that parse the payload, inlining and repeating the parse for
-    every row.  Emitting the kept rows through ``inline`` stops that: a filter
-    is never pushed below a generator, so the payload is parsed once.
+def rows_where(df: DataFrame, condition: Column, columns: list[str | Column]) -> DataFrame:
+    """``columns`` of the rows of ``df`` meeting ``condition``, computed once.
+
+    A plain ``where`` on a column computed by an expensive expression (a JSON
+    parse) is pushed by the optimizer below the projection that computes it,
+    inlining and repeating the expression for every row.  Emitting the kept
+    rows through ``inline`` stops that: a filter is never pushed below a
+    generator, so the expression runs once per row.
     """
-    cond = F.col("_reason").isNull() if accepted else F.col("_reason").isNotNull()
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    return parsed.select(F.inline(F.when(cond, F.array(F.struct(*cols)))))
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
+def split_parsed(parsed: DataFrame, accepted: bool, columns: list[str | Column]) -> DataFrame:
+    """Rows of a :func:`with_parsed_payload` frame that were accepted (or rejected)."""
+    cond = F.col("_reason").isNull() if accepted else F.col("_reason").isNotNull()
+    return rows_where(parsed, cond, columns)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

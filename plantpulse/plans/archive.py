@@ -7,13 +7,13 @@ mean).  Redeliveries repeat the whole push and collapse on ``event_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.functions.bands import colour, notification, status
 from plantpulse.functions.clock import clock_time
 from plantpulse.functions.json_record import parse_record, strict_base64
-from plantpulse.operators.readings import dedupe_copies
+from plantpulse.operators.readings import dedupe_copies, rows_where
 from plantpulse.operators.windows import hour_of
 from plantpulse.session import broadcast_if_small, new_run_dir, use_utc
 from plantpulse.sinks.tables import append, stage
@@ -45,7 +45,8 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_rows(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNull()).select(*ARCHIVE_COLUMNS)
+    """Decoded pushes only, with the archive columns (the decode runs once per push)."""
+    return rows_where(decoded, F.col("reason").isNull(), list(ARCHIVE_COLUMNS))
 
 
 def alert_archive(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -58,7 +59,7 @@ def alert_archive(spark: SparkSession, tables_dir: str, table_dir: str | None =
     decoded = stage(_decoded(spark, tables_dir), f"{run}/decoded")
     rows = archive_rows(decoded)
     append(rows, table_dir or f"{run}/alerts")
-    append(decoded.where(F.col("reason").isNotNull()).select("event_id", "event_ts", "data", "reason"), f"{run}/quarantine")
+    append(rows_where(decoded, F.col("reason").isNotNull(), ["event_id", "event_ts", "data", "reason"]), f"{run}/quarantine")
     return rows
 
 
@@ -70,56 +71,42 @@ def archived_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _prefix_candidates(status_col: Column) -> Column:
-    # Every prefix of the status that ends right before an underscore.
-    parts = F.split(status_col, "_")
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))),
-        lambda i: F.array_join(F.slice(parts, 1, i), "_"),
-    )
-
-
 def alert_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived alerts whose status or text disagrees with a fresh rating of their own mean.
 
-    The metric is the band whose ``status_prefix + '_'`` begins the status:
-    each status is expanded into its candidate prefixes and joined on
-    equality with the (size-checked, broadcast) band table.
+    The metric is the band whose ``status_prefix + '_'`` begins the status
+    (the longest such prefix if several do).  The band table, checked small,
+    is attached to every alert as one array through a broadcast join on a
+    constant key, so the match is a per-row array filter: no shuffle of the
+    archive.
     """
     rows = archive_rows(_decoded(spark, tables_dir))
     bands = broadcast_if_small(read_band_limits(spark, tables_dir).dropDuplicates(["status_prefix"]))
-    cands = rows.select(
-        "event_id", "mean", "status", "notification",
-        F.explode_outer(F.when(F.col("status").contains("_"), _prefix_candidates(F.col("status")))).alias("_prefix"),
-    )
-    joined = cands.join(bands, cands["_prefix"] == bands["status_prefix"], "left")
-    c = colour(
-        F.col("mean"), F.col("green_low"), F.col("green_high"), F.col("yellow_low"), F.col("yellow_high")
+    band_array = bands.agg(
+        F.collect_list(
+            F.struct("status_prefix", "label", "green_low", "green_high", "yellow_low", "yellow_high")
+        ).alias("_bands")
+    ).withColumn("_k", F.lit(0))
+    joined = rows.withColumn("_k", F.lit(0)).join(F.broadcast(band_array), "_k", "left")
+    matching = F.filter(
+        F.coalesce(F.col("_bands"), F.array().cast(band_array.schema["_bands"].dataType)),
+        lambda b: F.col("status").startswith(F.concat(b["status_prefix"], F.lit("_"))),
     )
-    rated = joined.select(
+    best = F.array_max(F.transform(matching, lambda b: F.struct(F.length(b["status_prefix"]).alias("l"), b.alias("b"))))
+    with_band = joined.select("event_id", "mean", "status", "notification", best["b"].alias("_band"))
+    b = F.col("_band")
+    c = colour(F.col("mean"), b["green_low"], b["green_high"], b["yellow_low"], b["yellow_high"])
+    matched = b.isNotNull()
+    rated = with_band.select(
         "event_id",
         "mean",
         "status",
         "notification",
-        F.col("status_prefix").isNotNull().alias("_matched"),
-        F.length("status_prefix").alias("_plen"),
-        F.when(F.col("mean").isNotNull(), status(c, F.col("status_prefix"))).alias("expected_status"),
-        F.when(F.col("mean").isNotNull(), notification(c, F.col("label"))).alias("_expected_text"),
+        matched.alias("_matched"),
+        F.when(matched & F.col("mean").isNotNull(), status(c, b["status_prefix"])).alias("expected_status"),
+        F.when(matched & F.col("mean").isNotNull(), notification(c, b["label"])).alias("_expected_text"),
     )
-    best = rated.groupBy("event_id").agg(
-        F.max_by(
-            F.struct("mean", "status", "notification", "_matched", "expected_status", "_expected_text"),
-            F.struct(F.col("_matched"), F.coalesce(F.col("_plen"), F.lit(0))),
-        ).alias("_b")
-    ).select("event_id", "_b.*")
-    matched = F.col("_matched")
     status_ok = F.col("expected_status").eqNullSafe(F.col("status"))
     text_ok = F.col("_expected_text").eqNullSafe(F.col("notification"))
-    flagged = best.where(~matched | ~status_ok | ~text_ok)
-    return flagged.select(
-        "event_id",
-        "mean",
-        "status",
-        F.when(matched, F.col("expected_status")).alias("expected_status"),
-        text_ok.alias("notification_ok"),
-    )
+    flagged = rated.where(~F.col("_matched") | ~status_ok | ~text_ok)
+    return flagged.select("event_id", "mean", "status", "expected_status", text_ok.alias("notification_ok"))

@@ -130,3 +130,27 @@ def direct_producer_publish(spark: SparkSession, tables_dir: str, topic_dir: str
     staged = stage(r.withColumn("value", reading_payload()), f"{run}/published")
     write_topic(envelopes(staged, F.col("value")), topic_dir or f"{run}/topic")
     return staged
+
+
+def plant_reading_rows(spark: SparkSession, tables_dir: str, clock: str = "source") -> DataFrame:
+    """Plant export lines as five-field readings: id, time, motor_power, pressure, temperature.
+
+    With ``clock='source'`` time is the FECHA text as exported; with
+    ``clock='ingest'`` it is the moment of ingestion as
+    ``yyyy-MM-dd HH:mm:ss.SSSSSS``.  ids are fresh and the rows are staged
+    once, so every reader sees the same ids and clocks.
+    """
+    r = plant_readings(_files(spark, tables_dir))
+    time = F.col("time") if clock == "source" else F.date_format(F.current_timestamp(), CLOCK_FORMAT)
+    rows = r.select(F.expr("uuid()").alias("id"), time.alias("time"), "motor_power", "pressure", "temperature")
+    return stage(rows, f"{new_run_dir(spark, 'plant_reading_rows')}/readings")
+
+
+def readings_source_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plant export lines as readings stamped with the plant clock (FECHA text, unchanged)."""
+    return plant_reading_rows(spark, tables_dir, "source")
+
+
+def readings_ingest_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plant export lines as readings stamped with the ingest clock."""
+    return plant_reading_rows(spark, tables_dir, "ingest")

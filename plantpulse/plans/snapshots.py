@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.functions.encode import reading_payload
-from plantpulse.operators.readings import with_parsed_payload
+from plantpulse.operators.readings import rows_where, with_parsed_payload
 from plantpulse.operators.sequence import with_next
 from plantpulse.operators.windows import ceil_tick
 from plantpulse.session import new_run_dir, use_utc
@@ -54,7 +54,8 @@ def snapshot_latest_export(spark: SparkSession, tables_dir: str, export_dir: str
     export (one JSON record per path) goes to ``export_dir`` (a new folder
     under the work root when not given) and is returned as written.
     """
-    good = _versions(spark, tables_dir).where(~F.col("corrupt"))
+    versions = _versions(spark, tables_dir)
+    good = rows_where(versions, ~F.col("corrupt"), ["path", "modification_time", *FIELDS])
     latest = good.groupBy("path").agg(
         F.max_by(F.struct("modification_time", *FIELDS), F.col("modification_time")).alias("_v")
     )
