@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantpulse.operators.readings import READING_COLUMNS, split_parsed, with_parsed_payload
+from plantpulse.operators.readings import READING_COLUMNS, dedupe_copies, split_parsed, with_parsed_payload
 from plantpulse.operators.sequence import with_next, with_previous
 from plantpulse.operators.windows import ceil_tick, shift, sliding_window_means as sliding_means, window_start
 from plantpulse.plans.monitoring import METRIC_READING, _readings, machine_alerts
@@ -146,20 +146,63 @@ def sample_and_hold(spark: SparkSession, tables_dir: str, tick_seconds: int = 5)
     return held
 
 
+def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int, sums: list[str]) -> DataFrame:
+    """Sessions per ``key``: runs of events whose consecutive gaps are under ``gap_seconds``.
+
+    Events are first aggregated per key and epoch-aligned bucket one gap
+    long (a hash aggregate, combined map-side): inside such a bucket every
+    gap is shorter than the limit, so each bucket is one piece of a session.
+    Pieces are then chained in time order per key, a new session starting
+    where a piece begins a full gap or more after the previous one ends.
+    Piece counts follow the time span, not the number of events, so a key
+    holding a third of all events costs no more than any other active key.
+
+    Returns key, session_start, session_end (last event plus the gap), n
+    (events) and the sums of the ``sums`` columns.
+    """
+    gap_us = gap_seconds * 1_000_000
+    pieces = events.groupBy(key, window_start(F.col(ts), gap_seconds).alias("_b")).agg(
+        F.min(ts).alias("_first"),
+        F.max(ts).alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(c).alias(f"_s_{c}") for c in sums],
+    )
+    w = Window.partitionBy(key).orderBy("_first")
+    prev_last = F.lag("_last").over(w)
+    starts = pieces.withColumn(
+        "_new",
+        F.when(prev_last.isNull() | (F.unix_micros("_first") - F.unix_micros(prev_last) >= gap_us), 1).otherwise(0),
+    )
+    islands = starts.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    out = islands.groupBy(key, "_island").agg(
+        F.min("_first").alias("session_start"),
+        F.max("_last").alias("_end"),
+        F.sum("_n").alias("n"),
+        *[F.sum(f"_s_{c}").alias(c) for c in sums],
+    )
+    return out.select(key, "session_start", shift(F.col("_end"), gap_seconds).alias("session_end"), "n", *sums)
+
+
 def producer_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 30) -> DataFrame:
     """Activity sessions per producer: runs of messages with gaps under ``gap_seconds``."""
     use_utc(spark)
-    messages = read_messages(spark, tables_dir).where(F.col("ordering_key").isNotNull()).dropDuplicates(["message_id"])
+    messages = read_messages(spark, tables_dir).where(F.col("ordering_key").isNotNull())
     parsed = with_parsed_payload(messages.select("message_id", "value", "publish_ts", "ordering_key"))
-    s = parsed.groupBy(
-        F.col("ordering_key").alias("producer"), F.session_window("publish_ts", f"{gap_seconds} seconds").alias("_s")
-    ).agg(F.count(F.lit(1)).alias("n_messages"), F.count("_reason").alias("n_rejected"))
+    # Copies parse alike, so redeliveries are dropped after the parse, on
+    # narrow columns, with a hash aggregate.
+    once = dedupe_copies(
+        parsed.select(
+            "message_id", "publish_ts", "ordering_key", F.col("_reason").isNotNull().cast("int").alias("rejected")
+        ),
+        "message_id",
+    )
+    s = sessionize(once.withColumnRenamed("ordering_key", "producer"), "producer", "publish_ts", gap_seconds, ["rejected"])
     return s.select(
         "producer",
-        F.col("_s.start").alias("session_start"),
-        F.col("_s.end").alias("session_end"),
-        "n_messages",
-        "n_rejected",
+        "session_start",
+        "session_end",
+        F.col("n").alias("n_messages"),
+        F.col("rejected").cast("bigint").alias("n_rejected"),
     )
 
 
