@@ -31,10 +31,13 @@ def spread(df: DataFrame) -> DataFrame:
     Input already split at least as finely as the parallelism is returned
     as it is.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(parallelism)
+    return df if splits >= parallelism else df.repartition(parallelism)
 
 
 def read_messages(
