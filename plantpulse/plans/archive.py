@@ -7,8 +7,11 @@ mean).  Redeliveries repeat the whole push and collapse on ``event_id``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantpulse.functions.bands import colour, notification, status
 from plantpulse.functions.clock import clock_time
@@ -16,7 +19,8 @@ from plantpulse.functions.json_record import parse_record, strict_base64
 from plantpulse.operators.readings import dedupe_copies, rows_where
 from plantpulse.operators.windows import hour_of
 from plantpulse.session import broadcast_if_small, new_run_dir, use_utc
-from plantpulse.sinks.tables import append, stage
+from plantpulse.sinks import raw_table as rt
+from plantpulse.sinks.tables import stage
 from plantpulse.sources.tables import read_band_limits, read_table
 
 ALERT_FIELDS = {"processingTime": "string", "mean": "number", "status": "string", "notification": "string"}
@@ -49,18 +53,42 @@ def archive_rows(decoded: DataFrame) -> DataFrame:
     return rows_where(decoded, F.col("reason").isNull(), list(ARCHIVE_COLUMNS))
 
 
-def alert_archive(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Decode pushed alerts and append them to the alerts table once per event id.
+ARCHIVE_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.StringType()),
+        T.StructField("event_ts", T.TimestampType()),
+        T.StructField("processingTime", T.StringType()),
+        T.StructField("mean", T.DoubleType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("notification", T.StringType()),
+    ]
+)
+
 
-    Undecodable pushes go, with their reason, to a quarantine beside the
-    table.  Returns the rows appended by this run.
+def archive_batch(spark: SparkSession, pushes: DataFrame, table: str, batch: str) -> DataFrame:
+    """Decode one batch of pushes into the alerts table, once per event id across batches.
+
+    Undecodable pushes go, with their reason, to the table's quarantine.
+    Returns the rows this batch appended.  Batch and stream runs share it,
+    so both give the same table.
     """
-    run = new_run_dir(spark, "alert_archive")
-    decoded = stage(_decoded(spark, tables_dir), f"{run}/decoded")
+    pushes = dedupe_copies(pushes.select("event_id", "event_ts", "data"), "event_id")
+    decoded = stage(decode_pushes(pushes), f"{table}/_staging/decoded={batch}")
+    rt.quarantine(rows_where(decoded, F.col("reason").isNotNull(), ["event_id", "event_ts", "data", "reason"]), table, batch)
     rows = archive_rows(decoded)
-    append(rows, table_dir or f"{run}/alerts")
-    append(rows_where(decoded, F.col("reason").isNotNull(), ["event_id", "event_ts", "data", "reason"]), f"{run}/quarantine")
-    return rows
+    return rt.append_new(spark, rows, table, "event_id", "event_ts", batch, lambda new: new.select(*ARCHIVE_COLUMNS), ARCHIVE_SCHEMA)
+
+
+def alert_archive(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Decode the pushed alerts and append them to the alerts table once per event id.
+
+    Returns the rows appended by this run; the table (``table``, or a new one
+    under the work root) afterwards holds its earlier rows plus these.
+    """
+    use_utc(spark)
+    target = table or f"{new_run_dir(spark, 'alert_archive')}/alerts"
+    pushes = read_table(spark, tables_dir, "alert_pushes")
+    return archive_batch(spark, pushes, target, f"run-{uuid.uuid4().hex[:12]}")
 
 
 def archived_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

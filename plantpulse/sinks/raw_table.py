@@ -124,38 +124,65 @@ def _index(spark: SparkSession, table: str, hours: list | None) -> DataFrame:
     return seen.where(F.col("hour_key").isin(hours)) if hours is not None else seen
 
 
-def append_readings(
+def append_new(
     spark: SparkSession,
-    readings: DataFrame,
+    rows: DataFrame,
     table: str,
-    fields: list[tuple[str, str, str]],
+    key: str,
+    ts: str,
     batch: str,
+    project,
+    schema: T.StructType,
 ) -> DataFrame:
-    """Append accepted readings (message_id, publish_ts and reading fields) once per message id.
+    """Append the rows whose ``key`` no earlier batch appended; return what was appended.
 
-    ``batch`` labels this append; replaying the same label rewrites the
-    same rows.  Returns the rows appended, conformed to the descriptor.
+    ``ts`` is a timestamp that copies of a row share (it partitions the key
+    index by hour); ``project`` turns the new rows into the stored columns.
+    Replaying the same ``batch`` label rewrites the same rows.
     """
     staged_dir = f"{table}/_staging/batch={batch}"
-    hour_key = F.floor(F.unix_micros("publish_ts") / F.lit(3_600_000_000)).cast("bigint")
-    readings.withColumn("hour_key", hour_key).write.mode("overwrite").parquet(staged_dir)
+    hour_key = F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("bigint")
+    rows.withColumn("hour_key", hour_key).write.mode("overwrite").parquet(staged_dir)
     fresh = spark.read.parquet(staged_dir)
     # The hours a batch touches are few; listing them lets the index scan
     # skip every other hour partition.
     hours = [r["hour_key"] for r in fresh.select("hour_key").distinct().limit(MAX_PRUNED_HOURS + 1).collect()]
     seen = _index(spark, table, hours if len(hours) <= MAX_PRUNED_HOURS else None)
-    earlier = seen.where(F.col("batch") != batch).select("hour_key", "message_id")
-    new = fresh.join(earlier, ["hour_key", "message_id"], "left_anti")
+    earlier = seen.where(F.col("batch") != batch).select("hour_key", F.col("message_id").alias(key))
+    new = fresh.join(earlier, ["hour_key", key], "left_anti")
     new_dir = f"{table}/_staging/new={batch}"
     new.write.mode("overwrite").parquet(new_dir)
     new = spark.read.parquet(new_dir)
-    rows = conform(new, fields, drop_missing_required=False)
     target = f"{version_dir(table, max(current_version(spark, table), 1))}/batch-{batch}"
-    rows.write.mode("overwrite").parquet(target)
-    new.select("message_id", "hour_key").write.mode("overwrite").partitionBy("hour_key").parquet(
+    project(new).write.mode("overwrite").parquet(target)
+    new.select(F.col(key).alias("message_id"), "hour_key").write.mode("overwrite").partitionBy("hour_key").parquet(
         f"{table}/_ingested/batch={batch}"
     )
-    return spark.read.schema(descriptor_schema(fields)).parquet(target)
+    return spark.read.schema(schema).parquet(target)
+
+
+def append_readings(
+    spark: SparkSession,
+    readings: DataFrame,
+    table: str,
+    fields: list[tuple[str, str, str]],
+    batch: str,
+) -> DataFrame:
+    """Append accepted readings (message_id, publish_ts and reading fields) once per message id.
+
+    ``batch`` labels this append; replaying the same label rewrites the
+    same rows.  Returns the rows appended, conformed to the descriptor.
+    """
+    return append_new(
+        spark,
+        readings,
+        table,
+        "message_id",
+        "publish_ts",
+        batch,
+        lambda new: conform(new, fields, drop_missing_required=False),
+        descriptor_schema(fields),
+    )
 
 
 def quarantine(rejects: DataFrame, table: str, batch: str) -> None:
