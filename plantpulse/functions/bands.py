@@ -194,14 +194,3 @@ def notification(colour_col: Column, label: Column) -> Column:
 def status(colour_col: Column, prefix: Column) -> Column:
     """``{prefix}_{colour}``."""
     return F.concat(prefix, F.lit("_"), colour_col)
-
-
-def rated_fields(metric: str, mean: Column, exact_sum: Column | None = None, n: Column | None = None) -> dict:
-    """status and notification columns for a mean of ``metric`` (default band)."""
-    b = BANDS_BY_METRIC[metric]
-    c = colour_for(metric, mean, exact_sum, n)
-    return {
-        "status": status(c, F.lit(b.status_prefix)),
-        "notification": notification(c, F.lit(b.label)),
-        "colour": c,
-    }

@@ -8,8 +8,6 @@ missing table is created by the first append.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,16 +17,6 @@ def stage(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def table_exists(spark: SparkSession, folder: str) -> bool:
-    """True when a Parquet table has been written at ``folder``."""
-    if "://" in folder:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
-    return os.path.isdir(folder) and any(name.endswith(".parquet") or name == "_SUCCESS" for name in os.listdir(folder))
-
-
 def append(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
     """Append rows to the table at ``folder``, creating it when missing."""
     writer = df.write.mode("append")

@@ -305,3 +305,38 @@ def test_hourly_summary_and_quantiles(spark, folder, rows):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(clean) if x == got]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_band_table_law(spark, folder):
+    from plantpulse.functions.bands import DEFAULT_BANDS, Band, band_table
+    from plantpulse.operators.alerts import rate_means_with_table
+    from plantpulse.operators.readings import readings
+    from plantpulse.operators.windows import window_means
+
+    msgs = spark.read.parquet(f"{folder}/sensor_messages.parquet")
+    means = window_means(readings(msgs))
+    shipped = {(r.window_start, r.metric): r.status for r in rate_means_with_table(means, band_table(spark)).collect()}
+    base = {(r.window_start, r.metric): r.status for r in monitoring.machine_alerts(spark, folder).collect()}
+    assert shipped == base
+    # Narrow the temperature band: only temperature statuses may change.
+    moved = [Band("temperature", "temp", "temperature", 46.0, 46.5, 45.5, 47.0)] + list(DEFAULT_BANDS[1:])
+    changed = {(r.window_start, r.metric): r.status for r in rate_means_with_table(means, band_table(spark, moved)).collect()}
+    diff = {k for k in base if base[k] != changed[k]}
+    assert diff and all(metric == "temperature" for _, metric in diff)
+
+
+def test_published_readings_parse_back(spark, folder, tmp_path):
+    from plantpulse.operators.readings import parse_messages
+    from plantpulse.plans.publish import publish_readings
+    from plantpulse.sinks.topics import read_topic
+
+    topic = str(tmp_path / "topic")
+    publish_readings(spark, folder, topic_dir=topic)
+    back = {r.message_id: r for r in parse_messages(read_topic(spark, topic)).collect()}
+    originals = {r["message_id"]: r for r in ref.readings(folder)}
+    assert back.keys() == originals.keys()
+    for mid, r in back.items():
+        o = originals[mid]
+        assert (r.id, r.time) == (o["id"], o["time"])
+        for m in ("motor_power", "pressure", "temperature"):
+            assert ref.same_float(r[m], o[m], rel=0.0)
