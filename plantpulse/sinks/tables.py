@@ -8,7 +8,7 @@ missing table is created by the first append.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 def stage(df: DataFrame, folder: str) -> DataFrame:
