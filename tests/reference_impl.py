@@ -1,4 +1,4 @@
-"""Plain-Python statement of the library's rules, used as a brute-force oracle.
+"""Plain-Python statement of the library's rules, used as a brute-force check.
 
 Everything here works row by row on Python values: it is slow and meant for
 the small test folders only.
