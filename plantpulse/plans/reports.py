@@ -8,7 +8,7 @@ hot producer, hour or reading id is combined map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.bands import colour_for
@@ -246,3 +246,61 @@ def top_red_hours(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFr
     best = per_hour.where(F.col("n_red") > 0).orderBy(F.col("n_red").desc(), F.col("hour").asc()).limit(top)
     w = Window.orderBy(F.col("n_red").desc(), F.col("hour").asc())
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "hour", "n_red", "n_alerts")
+
+
+def shifted_value(x: Column, metric: str, factor: float = 10.0) -> Column:
+    """True when ``x`` looks like a plausible reading of ``metric`` with its decimal point shifted.
+
+    Plausible means within half the yellow low to one and a half times the
+    yellow high limit of the metric's band; a value is flagged when it is
+    above that range while ``x / factor`` is inside it.
+    """
+    from plantpulse.functions.bands import BANDS_BY_METRIC
+
+    b = BANDS_BY_METRIC[metric]
+    lo, hi = 0.5 * b.yellow_low, 1.5 * b.yellow_high
+    scaled = x / F.lit(factor)
+    return (x > F.lit(hi)) & (scaled >= F.lit(lo)) & (scaled <= F.lit(hi))
+
+
+def shifted_decimal_sessions(
+    spark: SparkSession, tables_dir: str, gap_seconds: int = 30, share: float = 0.5
+) -> DataFrame:
+    """Producer sessions whose pressure or motor power looks ten times too large.
+
+    Sessions are runs of a producer's readings with gaps under
+    ``gap_seconds`` (as in producer_sessions).  Per session: readings, the
+    pressure and motor power values, how many of them look shifted (see
+    :func:`shifted_value`), and ``flagged`` when at least ``share`` of either
+    metric's values do.
+    """
+    from plantpulse.plans.timeline import sessionize
+
+    r = _readings(spark, tables_dir, ("ordering_key",), ("publish_ts", "pressure", "motor_power"))
+    r = r.where(F.col("ordering_key").isNotNull())
+    counted = r.select(
+        F.col("ordering_key").alias("producer"),
+        "publish_ts",
+        *[
+            c.cast("int").alias(name)
+            for m in ("pressure", "motor_power")
+            for name, c in (
+                (f"n_{m}", F.col(m).isNotNull() & ~F.isnan(m)),
+                (f"n_{m}_shifted", F.coalesce(shifted_value(F.col(m), m), F.lit(False))),
+            )
+        ],
+    )
+    sums = ["n_pressure", "n_pressure_shifted", "n_motor_power", "n_motor_power_shifted"]
+    s = sessionize(counted, "producer", "publish_ts", gap_seconds, sums)
+
+    def over(n: str, k: str):
+        return (F.col(n) > 0) & (F.col(k) >= F.lit(share) * F.col(n))
+
+    return s.select(
+        "producer",
+        "session_start",
+        "session_end",
+        F.col("n").alias("n_readings"),
+        *[F.col(c).cast("bigint").alias(c) for c in sums],
+        (over("n_pressure", "n_pressure_shifted") | over("n_motor_power", "n_motor_power_shifted")).alias("flagged"),
+    )

@@ -65,3 +65,30 @@ def test_skewed_copies_windows_and_producers(spark):
         assert got[k][1].endswith("_" + colour)
     hot = df.where(F.col("message_id") == "hot-msg")
     assert readings(hot).count() == 1
+
+
+def test_shifted_decimal_sessions(spark, tmp_path):
+    from plantpulse.plans.reports import shifted_decimal_sessions
+
+    # Made-up producers: one exporting pressure ten times too large, one
+    # normal with a single shifted value, and one whose 40 s pause splits it
+    # into two sessions.
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(20):
+        ts = t0 + dt.timedelta(seconds=i)
+        rows.append((f"a{i}", json.dumps({"id": f"a{i}", "pressure": 650.0 + i, "motor_power": 12.0}).encode(), {}, ts, "prod-a"))
+        p = 650.0 if i == 3 else 65.0
+        rows.append((f"b{i}", json.dumps({"id": f"b{i}", "pressure": p, "motor_power": 12.0}).encode(), {}, ts, "prod-b"))
+    for i, s in enumerate([0, 5, 10, 50, 55]):
+        rows.append((f"c{i}", json.dumps({"id": f"c{i}", "pressure": 65.0, "motor_power": 120.0}).encode(), {}, t0 + dt.timedelta(seconds=s), "prod-c"))
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(str(folder / "sensor_messages.parquet"))
+    got = {(r.producer, r.session_start.second): r for r in shifted_decimal_sessions(spark, str(folder)).collect()}
+    assert set(got) == {("prod-a", 0), ("prod-b", 0), ("prod-c", 0), ("prod-c", 50)}
+    a, b = got[("prod-a", 0)], got[("prod-b", 0)]
+    assert (a.n_readings, a.n_pressure_shifted, a.flagged) == (20, 20, True)
+    assert (b.n_readings, b.n_pressure_shifted, b.flagged) == (20, 1, False)
+    c1, c2 = got[("prod-c", 0)], got[("prod-c", 50)]
+    assert (c1.n_readings, c1.n_motor_power_shifted, c1.flagged) == (3, 3, True)
+    assert (c2.n_readings, c2.session_end - c2.session_start) == (2, dt.timedelta(seconds=35))
