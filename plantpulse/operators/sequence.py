@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantpulse.operators.stats import null_safe_join
 from plantpulse.operators.windows import window_start
 
 DAY = 86_400
@@ -34,8 +35,8 @@ def with_previous(
     """Add ``prev_<v>`` for each ``v`` in ``values``: that column of the previous row.
 
     Rows are ordered by ``order`` (a timestamp) and then ``tiebreak`` within
-    each group of ``keys``; the first row of a group gets NULLs.  Also adds
-    ``prev_<order>``.
+    each group of ``keys`` (NULL keys form their own group); the first row
+    of a group gets NULLs.  Also adds ``prev_<order>``.
     """
     tiebreak = tiebreak or []
     cols = [order, *values]
@@ -54,7 +55,7 @@ def with_previous(
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     carry = last.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_carry"))
 
-    joined = lagged.join(carry, [*keys, "_bucket"], "left")
+    joined = null_safe_join(lagged, carry, [*keys, "_bucket"], "left")
     out = joined
     for c in cols:
         out = out.withColumn(
@@ -88,7 +89,7 @@ def with_next(
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     carry = first.select(*keys, "_bucket", F.lead("_first").over(wb).alias("_carry"))
 
-    joined = led.join(carry, [*keys, "_bucket"], "left")
+    joined = null_safe_join(led, carry, [*keys, "_bucket"], "left")
     out = joined
     for c in cols:
         out = out.withColumn(

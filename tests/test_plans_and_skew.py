@@ -92,3 +92,22 @@ def test_shifted_decimal_sessions(spark, tmp_path):
     c1, c2 = got[("prod-c", 0)], got[("prod-c", 50)]
     assert (c1.n_readings, c1.n_motor_power_shifted, c1.flagged) == (3, 3, True)
     assert (c2.n_readings, c2.session_end - c2.session_start) == (2, dt.timedelta(seconds=35))
+
+
+def test_bucketed_neighbours_match_plain_lag_and_lead(spark):
+    from pyspark.sql import Window
+
+    from plantpulse.operators.sequence import with_next, with_previous
+
+    # Made-up rows over five days for three keys, one of them NULL.
+    rnd = random.Random(5)
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(rnd.choice(["a", "b", None]), t0 + dt.timedelta(minutes=rnd.randint(0, 5 * 1440)), rnd.randint(0, 9)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v int").dropDuplicates(["k", "ts"])
+    w = Window.partitionBy("k").orderBy("ts")
+    plain = df.select("k", "ts", F.lag("v").over(w).alias("pv"), F.lead("v").over(w).alias("nv"))
+    exp = {(r.k, r.ts): (r.pv, r.nv) for r in plain.collect()}
+    prev = {(r.k, r.ts): r.prev_v for r in with_previous(df, ["k"], "ts", ["v"]).collect()}
+    nxt = {(r.k, r.ts): r.next_v for r in with_next(df, ["k"], "ts", ["v"]).collect()}
+    assert prev == {k: v[0] for k, v in exp.items()}
+    assert nxt == {k: v[1] for k, v in exp.items()}
