@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.functions.bands import DEFAULT_BANDS, colour, notification, status
+from plantpulse.functions.cache import per_context
 from plantpulse.operators.windows import window_means
 from plantpulse.session import broadcast_if_small
 
@@ -26,13 +27,8 @@ def _by_metric(metric: Column, attr: str, bands=DEFAULT_BANDS) -> Column:
     return expr
 
 
-def rate_means(means: DataFrame, bands=DEFAULT_BANDS) -> DataFrame:
-    """Add ``colour``, ``status`` and ``notification`` to long-form means.
-
-    ``means`` needs metric, mean, n_values and exact_sum (as produced by
-    :func:`plantpulse.operators.windows.window_means`).  Metrics without a
-    band give no row.
-    """
+@per_context
+def _rating(bands) -> tuple[Column, Column, Column, Column]:
     m = F.col("metric")
     known = m.isin(*[b.metric for b in bands])
     c = colour(
@@ -43,11 +39,22 @@ def rate_means(means: DataFrame, bands=DEFAULT_BANDS) -> DataFrame:
         _by_metric(m, "yellow_high", bands),
         F.col("exact_sum"),
         F.col("n_values"),
-    )
-    rated = means.where(known).withColumn("colour", c)
-    return rated.withColumn("status", status(F.col("colour"), _by_metric(m, "status_prefix", bands))).withColumn(
-        "notification", notification(F.col("colour"), _by_metric(m, "label", bands))
-    )
+    ).alias("colour")
+    st = status(F.col("colour"), _by_metric(m, "status_prefix", bands)).alias("status")
+    text = notification(F.col("colour"), _by_metric(m, "label", bands)).alias("notification")
+    return known, c, st, text
+
+
+def rate_means(means: DataFrame, bands=DEFAULT_BANDS) -> DataFrame:
+    """Add ``colour``, ``status`` and ``notification`` to long-form means.
+
+    ``means`` needs metric, mean, n_values and exact_sum (as produced by
+    :func:`plantpulse.operators.windows.window_means`).  Metrics without a
+    band give no row.
+    """
+    known, c, st, text = _rating(tuple(bands))
+    rated = means.where(known).select("*", c)
+    return rated.select("*", st, text)
 
 
 def rate_means_with_table(means: DataFrame, band_limits: DataFrame) -> DataFrame:

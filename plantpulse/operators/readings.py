@@ -14,28 +14,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plantpulse.functions.cache import per_context
 from plantpulse.functions.payload import loose_parse, payload_text, reject_reason, suspicious, typed_parse
 from plantpulse.schemas import METRICS
 
 READING_COLUMNS = ("message_id", "publish_ts", "id", "time", "motor_power", "pressure", "temperature")
 
 
+@per_context
+def _parse_stages(value: str) -> tuple[Column, Column, Column, Column, list[Column]]:
+    text = payload_text(F.col(value)).alias("_text")
+    typed = typed_parse(F.col("_text")).alias("_typed")
+    loose = F.when(suspicious(F.col(value), F.col("_text"), F.col("_typed")), loose_parse(F.col("_text"))).alias(
+        "_loose"
+    )
+    reason = reject_reason(F.col(value), F.col("_text"), F.col("_typed"), F.col("_loose")).alias("_reason")
+    ok = F.col("_reason").isNull()
+    fields = [F.when(ok, F.col("_typed")[f]).alias(f) for f in ("id", "time", "motor_power", "pressure", "temperature")]
+    return text, typed, loose, reason, fields
+
+
 def with_parsed_payload(messages: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_reason`` and the five reading fields parsed from ``value``.
 
     ``_reason`` is NULL for accepted payloads; reading fields are NULL for
-    rejected ones.  All input columns are kept.
+    rejected ones.  All input columns are kept.  Each stage is its own
+    projection: the optimizer keeps the parse in one place instead of
+    inlining it into every field that reads it.
     """
-    staged = messages.withColumn("_text", payload_text(F.col(value)))
-    staged = staged.withColumn("_typed", typed_parse(F.col("_text")))
-    staged = staged.withColumn(
-        "_loose", F.when(suspicious(F.col(value), F.col("_text"), F.col("_typed")), loose_parse(F.col("_text")))
-    )
-    staged = staged.withColumn(
-        "_reason", reject_reason(F.col(value), F.col("_text"), F.col("_typed"), F.col("_loose"))
-    )
-    ok = F.col("_reason").isNull()
-    fields = [F.when(ok, F.col("_typed")[f]).alias(f) for f in ("id", "time", "motor_power", "pressure", "temperature")]
+    text, typed, loose, reason, fields = _parse_stages(value)
+    staged = messages.select("*", text)
+    staged = staged.select("*", typed)
+    staged = staged.select("*", loose)
+    staged = staged.select("*", reason)
     keep = [c for c in messages.columns if c not in ("id", "time", "motor_power", "pressure", "temperature")]
     return staged.select(*keep, "_reason", *fields)
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.functions.bands import decimal_mean_aggs, exact_mean_aggs, exact_parts
+from plantpulse.functions.cache import per_context
 from plantpulse.schemas import METRICS
 
 MINUTE = 60
@@ -58,6 +59,14 @@ def tumbling_window(df: DataFrame, ts: str = "publish_ts", seconds: int = MINUTE
     return df.withColumn("window_start", start).withColumn("window_end", shift(F.col("window_start"), seconds))
 
 
+@per_context
+def _mean_aggs(metrics: tuple[str, ...], decimal_input: bool) -> list[Column]:
+    aggs = []
+    for m in metrics:
+        aggs += (decimal_mean_aggs if decimal_input else exact_mean_aggs)(F.col(m), m)
+    return aggs
+
+
 def window_mean_parts(
     df: DataFrame,
     keys: list[str | Column],
@@ -65,17 +74,11 @@ def window_mean_parts(
     decimal_input: bool = False,
 ) -> DataFrame:
     """Aggregate the exact-mean parts of each metric per group of ``keys``."""
-    aggs = []
-    for m in metrics:
-        aggs += (decimal_mean_aggs if decimal_input else exact_mean_aggs)(F.col(m), m)
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*_mean_aggs(tuple(metrics), decimal_input))
 
 
-def long_means(parts: DataFrame, keys: list[str], metrics: tuple[str, ...] = METRICS) -> DataFrame:
-    """Wide mean parts to one row per group and metric with at least one value.
-
-    Columns: ``keys``, metric, mean, n_values, exact_sum.
-    """
+@per_context
+def _long_form(metrics: tuple[str, ...]) -> Column:
     per_metric = []
     for m in metrics:
         p = exact_parts(m)
@@ -87,7 +90,15 @@ def long_means(parts: DataFrame, keys: list[str], metrics: tuple[str, ...] = MET
                 p.exact_sum.alias("exact_sum"),
             )
         )
-    out = parts.select(*keys, F.inline(F.array(*per_metric)))
+    return F.inline(F.array(*per_metric))
+
+
+def long_means(parts: DataFrame, keys: list[str], metrics: tuple[str, ...] = METRICS) -> DataFrame:
+    """Wide mean parts to one row per group and metric with at least one value.
+
+    Columns: ``keys``, metric, mean, n_values, exact_sum.
+    """
+    out = parts.select(*keys, _long_form(tuple(metrics)))
     return out.where(F.col("n_values") > 0)
 
 
