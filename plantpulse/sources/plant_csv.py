@@ -41,10 +41,8 @@ BOM = "\ufeff"
 
 def read_plant_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Plant exports from a folder of CSV files as (path, body), one row per file."""
-    df = spark.read.option("wholetext", "true").option("pathGlobFilter", pattern).option(
-        "recursiveFileLookup", "true"
-    ).text(folder)
-    return df.select(F.input_file_name().alias("path"), F.col("value").alias("body"))
+    df = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
 def _clean(line: Column) -> Column:

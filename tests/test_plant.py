@@ -156,3 +156,21 @@ def test_direct_producer_publish_round_trip(spark, built_dir):
         assert (obj["id"], obj["time"], obj["motor_power"], obj["pressure"], obj["temperature"]) == (
             r.id, r.time, r.motor_power, r.pressure, r.temperature,
         )
+
+
+def test_csv_files_on_disk_read_like_table_rows(spark, tmp_path):
+    from plantpulse.sources.plant_csv import plant_readings, read_plant_files
+
+    folder = tmp_path / "exports" / "unit00"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_bytes(DIRTY.encode("utf-8"))
+    (folder / "b.csv").write_bytes(CLEAN.encode("utf-8"))
+    (folder / "notes.txt").write_text("not an export")
+    files = read_plant_files(spark, str(tmp_path / "exports"))
+    got = plant_readings(files).collect()
+    exp = py_readings([{"path": "a.csv", "body": DIRTY}, {"path": "b.csv", "body": CLEAN}])
+    def key(r):
+        return (r["time"], r["motor_power"], r["pressure"], r["temperature"])
+
+    assert sorted(map(key, (r.asDict() for r in got)), key=repr) == sorted(map(key, exp), key=repr)
+    assert {r.path.rsplit("/", 1)[-1] for r in got} == {"a.csv", "b.csv"}
