@@ -138,3 +138,33 @@ def alert_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     text_ok = F.col("_expected_text").eqNullSafe(F.col("notification"))
     flagged = rated.where(~F.col("_matched") | ~status_ok | ~text_ok)
     return flagged.select("event_id", "mean", "status", "expected_status", text_ok.alias("notification_ok"))
+
+
+def alert_delivery_latency(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per delivery hour: how long archived alerts took from their processing clock to delivery.
+
+    Latency is ``event_ts - processingTime`` in seconds, for alerts whose
+    processingTime reads as a clock text; per hour of event_ts (UTC): alerts,
+    alerts with a readable clock, mean, maximum, and approximate median and
+    99th percentile latency (mergeable sketch).
+    """
+    rows = archive_rows(_decoded(spark, tables_dir))
+    made = clock_time(F.col("processingTime"))
+    latency = (F.unix_micros("event_ts") - F.unix_micros(made)) / F.lit(1_000_000.0)
+    timed = rows.select(hour_of(F.col("event_ts")).alias("hour"), latency.alias("latency"))
+    out = timed.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("n_alerts"),
+        F.count("latency").alias("n_timed"),
+        F.avg("latency").alias("mean_latency_seconds"),
+        F.max("latency").alias("max_latency_seconds"),
+        F.percentile_approx("latency", [0.5, 0.99], accuracy).alias("_q"),
+    )
+    return out.select(
+        "hour",
+        "n_alerts",
+        "n_timed",
+        "mean_latency_seconds",
+        F.col("_q")[0].alias("p50_latency_seconds"),
+        F.col("_q")[1].alias("p99_latency_seconds"),
+        "max_latency_seconds",
+    )

@@ -157,3 +157,29 @@ def test_alert_consistency_check(spark, folder):
             exp[r["event_id"]] = expected
     got = {r.event_id: r.expected_status for r in archive.alert_consistency_check(spark, folder).collect()}
     assert got == exp
+
+
+def test_alert_delivery_latency(spark, folder):
+    import datetime as dt
+
+    per = defaultdict(list)
+    counts = Counter()
+    for r, o in _pushes(folder):
+        if o is None:
+            continue
+        hour = ref.micros(r["event_ts"]) - ref.micros(r["event_ts"]) % 3_600_000_000
+        counts[hour] += 1
+        try:
+            made = dt.datetime.fromisoformat(o.get("processingTime") or "").replace(tzinfo=dt.timezone.utc)
+        except ValueError:
+            continue
+        per[hour].append((ref.micros(r["event_ts"]) - ref.micros(made)) / 1e6)
+    got = {ref.micros(r.hour): r for r in archive.alert_delivery_latency(spark, folder).collect()}
+    assert got.keys() == counts.keys()
+    for h, n in counts.items():
+        g, lat = got[h], per[h]
+        assert (g.n_alerts, g.n_timed) == (n, len(lat))
+        if lat:
+            assert abs(g.max_latency_seconds - max(lat)) < 1e-6
+            assert abs(g.mean_latency_seconds - sum(lat) / len(lat)) < 1e-6
+            assert min(lat) <= g.p50_latency_seconds <= max(lat)
