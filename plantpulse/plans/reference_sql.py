@@ -299,6 +299,118 @@ SELECT window_start, window_end, metric, mean,
 FROM rated
 """
 
+
+TUMBLING_WINDOW = _with(_PARSED) + """
+SELECT message_id, publish_ts,
+       make_timestamp(epoch_us(publish_ts) - (epoch_us(publish_ts) % 60000000)) AS window_start,
+       make_timestamp(epoch_us(publish_ts) - (epoch_us(publish_ts) % 60000000) + 60000000) AS window_end
+FROM parsed WHERE reason IS NULL
+"""
+
+EXTRACT_METRICS = _with(_PARSED) + """
+SELECT message_id, publish_ts, 'temperature' AS metric, temperature AS value FROM parsed WHERE reason IS NULL
+UNION ALL SELECT message_id, publish_ts, 'pressure', pressure FROM parsed WHERE reason IS NULL
+UNION ALL SELECT message_id, publish_ts, 'motor_power', motor_power FROM parsed WHERE reason IS NULL
+"""
+
+CONFLICTING_READING_IDS = _with(_PARSED) + """
+, versions AS (
+    SELECT id, time, motor_power, pressure, temperature, count(*) AS c, min(publish_ts) AS f, max(publish_ts) AS l
+    FROM readings WHERE id IS NOT NULL GROUP BY ALL
+)
+SELECT id, CAST(sum(c) AS BIGINT) AS n_readings, count(*) AS n_versions,
+       min(f) AS first_publish_ts, max(l) AS last_publish_ts
+FROM versions GROUP BY id HAVING count(*) > 1
+"""
+
+MACHINE_ALERTS_BY_PRODUCER = _with(_PARSED) + """
+, windowed AS (
+    SELECT ordering_key AS producer,
+           make_timestamp(epoch_us(publish_ts) - (epoch_us(publish_ts) % 60000000)) AS window_start,
+           metric, x
+    FROM long_readings WHERE x IS NOT NULL
+),
+means AS (
+    SELECT producer, window_start, metric, count(*) AS n,
+           bool_or(isnan(x) OR abs(x) >= 1e29) AS float_path,
+           sum(CASE WHEN NOT (isnan(x) OR abs(x) >= 1e29) THEN CAST(x AS DECIMAL(38, 9)) END) AS dsum,
+           avg(x) AS fmean
+    FROM windowed GROUP BY ALL
+),
+edges AS (
+    SELECT *, CASE metric WHEN 'temperature' THEN 45 WHEN 'pressure' THEN 60 ELSE 11 END AS gl,
+              CASE metric WHEN 'temperature' THEN 47 WHEN 'pressure' THEN 70 ELSE 13 END AS gh,
+              CASE metric WHEN 'temperature' THEN 44 WHEN 'pressure' THEN 58 ELSE 9 END AS yl,
+              CASE metric WHEN 'temperature' THEN 48 WHEN 'pressure' THEN 72 ELSE 15 END AS yh
+    FROM means
+),
+rated AS (
+    SELECT producer, window_start, metric,
+           CASE WHEN float_path THEN fmean ELSE CAST(dsum AS DOUBLE) / n END AS mean,
+           CASE
+             WHEN float_path AND isnan(fmean) THEN 'red'
+             WHEN (float_path AND fmean >= gl AND fmean <= gh) OR (NOT float_path AND dsum >= gl * n AND dsum <= gh * n) THEN 'green'
+             WHEN (float_path AND ((fmean >= yl AND fmean < gl) OR (fmean > gh AND fmean <= yh)))
+               OR (NOT float_path AND ((dsum >= yl * n AND dsum < gl * n) OR (dsum > gh * n AND dsum <= yh * n))) THEN 'yellow'
+             ELSE 'red'
+           END AS colour
+    FROM edges
+)
+SELECT producer, window_start, window_start + INTERVAL 60 SECOND AS window_end, metric, mean,
+       CASE metric WHEN 'temperature' THEN 'temp' WHEN 'pressure' THEN 'pressure' ELSE 'mpower' END || '_' || colour AS status,
+       CASE colour
+         WHEN 'green' THEN 'The ' || replace(metric, '_', ' ') || ' is in the optimum range.'
+         WHEN 'yellow' THEN 'Caution! Actions might be neccessary, as the measured ' || replace(metric, '_', ' ') || ' is out of the optimum range.'
+         ELSE 'Error! Machine is not working properly, the ' || replace(metric, '_', ' ') || ' is way out of the optimum range. Help is needed.'
+       END AS notification
+FROM rated
+"""
+
+SLIDING_WINDOW_MEANS = _with(_PARSED) + """
+, starts AS (
+    SELECT metric, x, epoch_us(publish_ts) - (epoch_us(publish_ts) % 60000000) - k * 60000000 AS ws
+    FROM long_readings, range(5) AS r(k) WHERE x IS NOT NULL
+),
+agg AS (
+    SELECT ws, metric, count(*) AS n,
+           bool_or(isnan(x) OR abs(x) >= 1e29) AS float_path,
+           sum(CASE WHEN NOT (isnan(x) OR abs(x) >= 1e29) THEN CAST(x AS DECIMAL(38, 9)) END) AS dsum,
+           avg(x) AS fmean
+    FROM starts GROUP BY ws, metric
+)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 300000000) AS window_end, metric,
+       CASE WHEN float_path THEN fmean ELSE CAST(dsum AS DOUBLE) / n END AS mean, n AS n_values
+FROM agg
+"""
+
+NORMALIZE_READING_TIME = _with(_PARSED) + r"""
+, timed AS (
+    SELECT message_id, time,
+           CASE WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+                THEN TRY_CAST(time AS TIMESTAMP) END AS clock_ts,
+           CASE WHEN regexp_full_match(time, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+                THEN try_strptime(time, '%d/%m/%Y %H:%M') END AS plant_ts
+    FROM parsed WHERE reason IS NULL
+)
+SELECT message_id, time, coalesce(clock_ts, plant_ts) AS time_ts,
+       CASE WHEN clock_ts IS NOT NULL THEN 'clock' WHEN plant_ts IS NOT NULL THEN 'plant' END AS time_format
+FROM timed
+"""
+
+PRODUCER_CLOCK_SKEW = _with(_PARSED) + r"""
+, skews AS (
+    SELECT ordering_key AS producer,
+           (epoch_us(TRY_CAST(time AS TIMESTAMP)) - epoch_us(publish_ts)) / 1e6 AS skew
+    FROM readings
+    WHERE regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+      AND TRY_CAST(time AS TIMESTAMP) IS NOT NULL
+)
+SELECT producer, count(*) AS n_clock, median(skew) AS median_skew_seconds,
+       min(skew) AS min_skew_seconds, max(skew) AS max_skew_seconds
+FROM skews GROUP BY producer
+"""
+
+
 #: Query name -> DuckDB SQL.
 BY_QUERY = {
     "parse_messages": PARSE_MESSAGES,
@@ -325,4 +437,11 @@ BY_QUERY = {
     "machine_silence_gaps": MACHINE_SILENCE_GAPS,
     "dedupe_raw_readings": DEDUPE_RAW_READINGS,
     "raw_table_alerts_backfill": RAW_TABLE_ALERTS_BACKFILL,
+    "tumbling_window": TUMBLING_WINDOW,
+    "extract_metrics": EXTRACT_METRICS,
+    "conflicting_reading_ids": CONFLICTING_READING_IDS,
+    "machine_alerts_by_producer": MACHINE_ALERTS_BY_PRODUCER,
+    "sliding_window_means": SLIDING_WINDOW_MEANS,
+    "normalize_reading_time": NORMALIZE_READING_TIME,
+    "producer_clock_skew": PRODUCER_CLOCK_SKEW,
 }
