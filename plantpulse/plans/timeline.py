@@ -18,7 +18,7 @@ from plantpulse.operators.windows import ceil_tick, shift, sliding_window_means
 from plantpulse.plans.monitoring import METRIC_READING, _readings, machine_alerts
 from plantpulse.session import new_run_dir, use_utc
 from plantpulse.sinks.tables import write_json_snapshot
-from plantpulse.sources.tables import read_messages
+from plantpulse.sources.tables import read_messages, read_table
 
 MINUTE_MICROS = 60_000_000
 
@@ -206,31 +206,52 @@ def producer_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 3
     )
 
 
-def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per window, readings that arrived after a zero-delay watermark had closed it.
+#: Rows per chunk when computing running maxima in arrival order.
+ARRIVAL_CHUNK_ROWS = 1_000_000
 
-    Arrival order is the table's row order.  The running maximum of earlier
-    publish times is computed per scan partition (one task each) and
-    combined with the maxima of all earlier partitions, a table with one row
-    per partition, so no task sees more than its own split.
+
+def late_rows_report(spark: SparkSession, tables_dir: str, chunk_rows: int = ARRIVAL_CHUNK_ROWS) -> DataFrame:
+    """Per window, readings that arrived after a zero-delay watermark had already closed it.
+
+    Arrival order is the table's row order: file path, then row index within
+    the file (Parquet's ``_metadata.row_index``), so it does not depend on
+    how the scan is split.  The running maximum of earlier publish times is
+    computed inside chunks of ``chunk_rows`` consecutive rows and combined
+    with the maxima of all earlier chunks (a table with one row per chunk),
+    so no task sees more than one chunk.
     """
     use_utc(spark)
-    m = read_messages(spark, tables_dir, keep_order=True).select("message_id", "value", "publish_ts")
-    m = m.withColumn("_pos", F.monotonically_increasing_id())
+    table = read_table(spark, tables_dir, "sensor_messages")
+    m = table.select(
+        "message_id",
+        "value",
+        "publish_ts",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+    )
     parsed = with_parsed_payload(m)
-    acc = split_parsed(parsed, True, ["message_id", "publish_ts", "_pos"])
-    first = acc.groupBy("message_id").agg(F.min_by(F.struct("publish_ts", "_pos"), F.col("_pos")).alias("_f"))
-    first = first.select("message_id", F.col("_f.publish_ts").alias("publish_ts"), F.col("_f._pos").alias("_pos"))
-    first = first.withColumn("_part", F.shiftright(F.col("_pos"), 33))
-    w = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    acc = split_parsed(parsed, True, ["message_id", "publish_ts", "_file", "_row"])
+    # Each message at its first position; copies share publish_ts.
+    first = acc.groupBy("message_id").agg(
+        F.min(F.struct("_file", "_row")).alias("_pos"), F.first("publish_ts").alias("publish_ts")
+    )
+    first = first.select(
+        "message_id",
+        "publish_ts",
+        F.col("_pos._file").alias("_file"),
+        F.col("_pos._row").alias("_row"),
+        F.floor(F.col("_pos._row") / F.lit(chunk_rows)).alias("_chunk"),
+    )
+    w = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     within = first.withColumn("_prior_in", F.max("publish_ts").over(w))
-    part_max = first.groupBy("_part").agg(F.max("publish_ts").alias("_pmax"))
-    wp = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per scan partition: bounded by the input split count, not rows.
-    carry = F.broadcast(part_max.select("_part", F.max("_pmax").over(wp).alias("_prior_parts")))
-    j = within.join(carry, "_part", "left")
-    prior = F.greatest(F.col("_prior_in"), F.col("_prior_parts"))
-    j = j.withColumn("_prior", prior).withColumn("window_start", window_start(F.col("publish_ts")))
+    chunk_max = first.groupBy("_file", "_chunk").agg(F.max("publish_ts").alias("_cmax"))
+    wc = Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per chunk of input rows: bounded by the input size over
+    # chunk_rows, a small table.
+    carry = F.broadcast(chunk_max.select("_file", "_chunk", F.max("_cmax").over(wc).alias("_prior_chunks")))
+    j = within.join(carry, ["_file", "_chunk"], "left")
+    j = j.withColumn("_prior", F.greatest(F.col("_prior_in"), F.col("_prior_chunks")))
+    j = j.withColumn("window_start", window_start(F.col("publish_ts")))
     late = j.where(F.col("_prior") >= shift(F.col("window_start"), 60))
     delay = (F.unix_micros("_prior") - F.unix_micros("publish_ts")) / F.lit(1_000_000.0)
     return late.groupBy("window_start").agg(

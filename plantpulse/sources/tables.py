@@ -40,15 +40,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df if splits >= parallelism else df.repartition(parallelism)
 
 
-def read_messages(
-    spark: SparkSession, tables_dir: str, name: str = "sensor_messages", keep_order: bool = False
-) -> DataFrame:
-    """Stored broker messages: message_id, value, attributes, publish_ts, ordering_key.
-
-    ``keep_order`` keeps the file order of the scan (no redistribution).
-    """
+def read_messages(spark: SparkSession, tables_dir: str, name: str = "sensor_messages") -> DataFrame:
+    """Stored broker messages: message_id, value, attributes, publish_ts, ordering_key."""
     df = read_table(spark, tables_dir, name).select(*[F.col(f.name) for f in ENVELOPE.fields])
-    return df if keep_order else spread(df)
+    return spread(df)
 
 
 def read_band_limits(spark: SparkSession, tables_dir: str) -> DataFrame:

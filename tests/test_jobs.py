@@ -340,3 +340,9 @@ def test_published_readings_parse_back(spark, folder, tmp_path):
         assert (r.id, r.time) == (o["id"], o["time"])
         for m in ("motor_power", "pressure", "temperature"):
             assert ref.same_float(r[m], o[m], rel=0.0)
+
+
+def test_late_rows_independent_of_chunking(spark, folder):
+    whole = {(r.window_start, r.n_late, r.max_delay_seconds) for r in timeline.late_rows_report(spark, folder).collect()}
+    small = {(r.window_start, r.n_late, r.max_delay_seconds) for r in timeline.late_rows_report(spark, folder, chunk_rows=97).collect()}
+    assert whole == small and whole
