@@ -88,6 +88,23 @@ def _is_special(metric: Column) -> Column:
     return F.isnan(metric) | (F.abs(metric) == F.lit(float("inf")))
 
 
+_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$"
+_NUMBER_TOKEN = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]"
+
+
+def as_sent(text: Column, typed_field: Column, name: str) -> Column:
+    """A text field as sent: for a JSON number, its literal token.
+
+    Spark's typed parse rewrites a number read as text (``10000000.0``
+    becomes ``1.0E7``).  For the rare values that come back as a bare number
+    the token is taken from the payload itself, and kept only when it reads
+    as the same number; strings are returned unchanged.
+    """
+    token = F.regexp_extract(text, '"' + name + r'"\s*:\s*' + _NUMBER_TOKEN, 1)
+    same = (token != "") & (token.try_cast("double") == typed_field.try_cast("double"))
+    return F.when(typed_field.rlike(_NUMBER_TEXT) & same, token).otherwise(typed_field)
+
+
 def typed_parse(text: Column) -> Column:
     """The hot-path parse: id and time as text, metrics as DOUBLE."""
     return F.from_json(text, TYPED_SCHEMA, JSON_OPTIONS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantpulse.functions.cache import per_context
-from plantpulse.functions.payload import loose_parse, payload_text, reject_reason, suspicious, typed_parse
+from plantpulse.functions.payload import as_sent, loose_parse, payload_text, reject_reason, suspicious, typed_parse
 from plantpulse.schemas import METRICS
 
 READING_COLUMNS = ("message_id", "publish_ts", "id", "time", "motor_power", "pressure", "temperature")
@@ -30,7 +30,9 @@ def _parse_stages(value: str) -> tuple[Column, Column, Column, Column, list[Colu
     )
     reason = reject_reason(F.col(value), F.col("_text"), F.col("_typed"), F.col("_loose")).alias("_reason")
     ok = F.col("_reason").isNull()
-    fields = [F.when(ok, F.col("_typed")[f]).alias(f) for f in ("id", "time", "motor_power", "pressure", "temperature")]
+    texts = [F.when(ok, as_sent(F.col("_text"), F.col("_typed")[f], f)).alias(f) for f in ("id", "time")]
+    numbers = [F.when(ok, F.col("_typed")[f]).alias(f) for f in ("motor_power", "pressure", "temperature")]
+    fields = texts + numbers
     return text, typed, loose, reason, fields
 
 

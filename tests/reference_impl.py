@@ -53,16 +53,20 @@ def parse_payload(value: bytes):
         if x is not None and (isinstance(x, bool) or not isinstance(x, (int, float))):
             return ("bad_type", None, None, None, None, None)
 
-    def text_of(x):
-        return None if x is None else (x if isinstance(x, str) else json.dumps(x))
+    # Numbers read as text keep their literal token, as sent.
+    literal = json.loads(text, parse_float=str, parse_int=str, parse_constant=str)
+
+    def text_of(key):
+        x = obj.get(key)
+        return None if x is None else (x if isinstance(x, str) else literal[key])
 
     def num(x):
         return None if x is None else float(x)
 
     return (
         None,
-        text_of(obj.get("id")),
-        text_of(obj.get("time")),
+        text_of("id"),
+        text_of("time"),
         num(obj.get("motor_power")),
         num(obj.get("pressure")),
         num(obj.get("temperature")),
