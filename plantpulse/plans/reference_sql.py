@@ -10,11 +10,10 @@ Timestamps come out as naive UTC ``TIMESTAMP`` values.
 from __future__ import annotations
 
 # Every message with its reject reason (NULL when accepted) and parsed fields.
-_PARSED = r"""
+_PARSED_TEMPLATE = r"""
 msgs AS (
-    SELECT message_id, value, publish_ts, ordering_key,
-           CASE WHEN octet_length(value) > 0 THEN TRY(decode(value)) END AS txt
-    FROM sensor_messages
+    SELECT *, CASE WHEN octet_length(value) > 0 THEN TRY(decode(value)) END AS txt
+    FROM ({source})
 ),
 valid AS (
     SELECT *, CASE WHEN json_valid(txt) THEN txt END AS jtxt FROM msgs
@@ -32,7 +31,7 @@ typed AS (
     FROM objects
 ),
 parsed AS (
-    SELECT message_id, value, publish_ts, ordering_key,
+    SELECT * EXCLUDE (txt, jtxt, top, otxt, t_id, t_time, t_mp, t_p, t_t),
            CASE
                WHEN octet_length(value) = 0 THEN 'empty'
                WHEN txt IS NULL THEN 'not_utf8'
@@ -65,6 +64,10 @@ long_readings AS (
 )
 """
 
+_PARSED = _PARSED_TEMPLATE.replace(
+    "{source}", "SELECT message_id, value, publish_ts, ordering_key FROM sensor_messages"
+)
+
 # Window means: exact decimal sums unless a value is NaN, infinite or >= 1e29.
 _MEANS = r"""
 windowed AS (
@@ -411,6 +414,100 @@ FROM skews GROUP BY producer
 """
 
 
+READ_MESSAGE_STREAM = """
+SELECT message_id, value, attributes, publish_ts, ordering_key FROM sensor_messages
+"""
+
+CONFORM_TO_SCHEMA = _with(_PARSED) + """
+SELECT id, time, CAST(NULL AS VARCHAR) AS producer,
+       TRY_CAST(CASE WHEN NOT (isnan(motor_power) OR isinf(motor_power)) THEN motor_power END AS DECIMAL(38, 9)) AS motor_power,
+       TRY_CAST(CASE WHEN NOT (isnan(pressure) OR isinf(pressure)) THEN pressure END AS DECIMAL(38, 9)) AS pressure,
+       TRY_CAST(CASE WHEN NOT (isnan(temperature) OR isinf(temperature)) THEN temperature END AS DECIMAL(38, 9)) AS temperature
+FROM readings WHERE id IS NOT NULL
+"""
+
+SAMPLE_AND_HOLD = _with(_PARSED) + """
+, newest AS (
+    SELECT * FROM (
+        SELECT *, epoch_us(publish_ts) AS us,
+               row_number() OVER (PARTITION BY publish_ts ORDER BY id DESC NULLS LAST, message_id DESC) AS k
+        FROM readings
+    ) WHERE k = 1
+),
+bounds AS (
+    SELECT min(us) AS lo, max(us) AS hi FROM newest
+),
+ticks AS (
+    SELECT unnest(generate_series(
+        CAST(ceil(lo / 5000000.0) AS BIGINT) * 5000000,
+        CAST(ceil(hi / 5000000.0) AS BIGINT) * 5000000,
+        5000000)) AS t
+    FROM bounds
+)
+SELECT make_timestamp(t) AS tick, n.message_id, n.publish_ts, n.id, n.time, n.motor_power, n.pressure, n.temperature
+FROM ticks ASOF JOIN newest n ON ticks.t >= n.us
+"""
+
+STREAM_WINDOW_CLOSE = _with(_PARSED, _MEANS) + """
+SELECT window_start, window_end, metric, mean, n AS n_values FROM alerts
+WHERE epoch_us(window_end) <= (SELECT max(epoch_us(publish_ts)) FROM readings)
+"""
+
+SCAN_JSON_READINGS = _with(
+    _PARSED_TEMPLATE.replace(
+        "{source}",
+        "SELECT path, modification_time, encode(content) AS value, NULL AS message_id, "
+        "modification_time AS publish_ts, NULL AS ordering_key FROM snapshot_files",
+    )
+) + """
+SELECT path, modification_time, id, time, motor_power, pressure, temperature, reason IS NOT NULL AS corrupt FROM parsed
+"""
+
+_ARCHIVE = r"""
+pushes AS (
+    SELECT event_id, any_value(event_ts) AS event_ts, any_value(data) AS data FROM alert_pushes GROUP BY event_id
+),
+decoded AS (
+    SELECT *, CASE WHEN regexp_full_match(data, '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
+                   THEN TRY(decode(TRY(from_base64(data)))) END AS txt
+    FROM pushes
+),
+objects AS (
+    SELECT *, CASE WHEN json_valid(txt) AND json_type(CASE WHEN json_valid(txt) THEN txt END) = 'OBJECT'
+                   THEN txt END AS otxt
+    FROM decoded
+),
+typed AS (
+    SELECT *, json_type(otxt, '$.processingTime') AS t_pt, json_type(otxt, '$.mean') AS t_mean,
+           json_type(otxt, '$.status') AS t_st, json_type(otxt, '$.notification') AS t_nt
+    FROM objects
+),
+archive AS (
+    SELECT event_id, event_ts,
+           json_extract_string(otxt, '$.processingTime') AS processingTime,
+           CAST(json_extract(otxt, '$.mean') AS DOUBLE) AS mean,
+           json_extract_string(otxt, '$.status') AS status,
+           json_extract_string(otxt, '$.notification') AS notification
+    FROM typed
+    WHERE otxt IS NOT NULL
+      AND coalesce(t_pt, 'NULL') IN ('VARCHAR', 'NULL')
+      AND coalesce(t_mean, 'NULL') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+      AND coalesce(t_st, 'NULL') IN ('VARCHAR', 'NULL')
+      AND coalesce(t_nt, 'NULL') IN ('VARCHAR', 'NULL')
+)
+"""
+
+ALERT_ARCHIVE = _with(_ARCHIVE) + """
+SELECT event_id, event_ts, processingTime, mean, status, notification FROM archive
+"""
+
+ARCHIVED_ALERT_COUNTS = _with(_ARCHIVE) + r"""
+SELECT CASE WHEN regexp_full_match(processingTime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+            THEN date_trunc('hour', TRY_CAST(processingTime AS TIMESTAMP)) END AS hour,
+       status, count(*) AS n_alerts, count(*) FILTER (WHERE isnan(mean)) AS n_nan
+FROM archive GROUP BY 1, 2
+"""
+
 #: Query name -> DuckDB SQL.
 BY_QUERY = {
     "parse_messages": PARSE_MESSAGES,
@@ -444,4 +541,11 @@ BY_QUERY = {
     "sliding_window_means": SLIDING_WINDOW_MEANS,
     "normalize_reading_time": NORMALIZE_READING_TIME,
     "producer_clock_skew": PRODUCER_CLOCK_SKEW,
+    "read_message_stream": READ_MESSAGE_STREAM,
+    "conform_to_schema": CONFORM_TO_SCHEMA,
+    "sample_and_hold": SAMPLE_AND_HOLD,
+    "stream_window_close": STREAM_WINDOW_CLOSE,
+    "scan_json_readings": SCAN_JSON_READINGS,
+    "alert_archive": ALERT_ARCHIVE,
+    "archived_alert_counts": ARCHIVED_ALERT_COUNTS,
 }
