@@ -17,7 +17,7 @@ from plantpulse.schemas import METRICS
 from plantpulse.session import new_run_dir, use_utc
 from plantpulse.sinks.tables import stage
 from plantpulse.sinks.topics import envelopes, write_topic
-from plantpulse.sources.plant_csv import PLANT_COLUMNS, number, plant_lines, plant_readings
+from plantpulse.sources.plant_csv import PLANT_COLUMNS, data_lines, number, plant_lines, plant_readings
 from plantpulse.sources.tables import read_table
 
 
@@ -28,8 +28,7 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_plant_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data line of every export with its cells: path, line_no, separator, fields."""
-    lines = plant_lines(_files(spark, tables_dir)).where(F.col("kind") == "data")
-    return lines.select("path", "line_no", "separator", "has_bom", "fields")
+    return data_lines(_files(spark, tables_dir)).select("path", "line_no", "separator", "has_bom", "fields")
 
 
 def plant_history_load(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -78,7 +77,7 @@ def plant_csv_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plant_wide_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every numeric plant cell in long form: path, line_no, event_ts, instrument, value."""
-    data = plant_lines(_files(spark, tables_dir)).where(F.col("kind") == "data")
+    data = data_lines(_files(spark, tables_dir))
     n = len(PLANT_COLUMNS)
     pairs = F.arrays_zip(
         F.slice(F.col("header"), 2, n - 1).alias("instrument"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.functions.clock import plant_time
+from plantpulse.operators.readings import rows_where
 
 # Header of a plant export, in file order: the plant clock FECHA and thirteen
 # numeric instrument columns.  'ª' is U+00AA.
@@ -97,6 +98,16 @@ def plant_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def data_lines(files: DataFrame) -> DataFrame:
+    """The data lines of every export (headers and empty lines left out).
+
+    Filtered through a generator, so the line cleaning is not repeated under
+    a pushed-down filter.
+    """
+    lines = plant_lines(files)
+    return rows_where(lines, F.col("kind") == "data", ["path", "line_no", "separator", "has_bom", "fields", "header"])
+
+
 def cell(fields: Column, header: Column, name: str) -> Column:
     """Text of the cell under header ``name``; NULL when the line is too short."""
     pos = F.array_position(header, F.lit(name))
@@ -114,7 +125,7 @@ def plant_readings(files: DataFrame) -> DataFrame:
     Columns: path, line_no, time (FECHA text), event_ts (UTC, NULL when
     unreadable), motor_power, pressure, temperature.
     """
-    data = plant_lines(files).where(F.col("kind") == "data")
+    data = data_lines(files)
     fecha = F.col("fields")[0]
     return data.select(
         "path",
