@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plantpulse.functions.payload import JSON_OPTIONS, ends_with_brace, is_number, is_text_or_number, json_type
+from plantpulse.functions.payload import JSON_OPTIONS, is_number, is_text_or_number, json_type, single_object
 
 BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
@@ -53,7 +53,7 @@ def parse_record(value: Column, fields: dict[str, str]) -> Column:
     reason = (
         F.when(F.length(value) == 0, F.lit("empty"))
         .when(text.isNull(), F.lit("not_utf8"))
-        .when(parsed.isNull() | parsed["_corrupt_record"].isNotNull() | ~ends_with_brace(text), F.lit("not_object"))
+        .when(parsed.isNull() | parsed["_corrupt_record"].isNotNull() | ~single_object(text), F.lit("not_object"))
         .when(~type_ok, F.lit("bad_type"))
     )
     return F.struct(reason.alias("reason"), *[_value(kind, parsed[name]).alias(name) for name, kind in fields.items()])

@@ -56,14 +56,27 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def ends_with_brace(text: Column) -> Column:
-    """True when the text, less trailing JSON white space, ends with ``}``.
+#: Nesting depth up to which text after an object is detected exactly.
+MAX_NESTING = 8
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def single_object(text: Column) -> Column:
+    """True when ``text`` (already known to start with one JSON object) holds nothing after it.
 
     Spark's JSON reader stops after the first complete value, so text after
-    the object would otherwise go unnoticed.
+    the object would otherwise go unnoticed.  When the only ``}`` is the last
+    non-blank character (one linear regex test) the answer is immediate;
+    only texts with more braces (nested objects, braces in strings, or
+    something after the object) take the slow path: string literals are
+    blanked, innermost ``{...}`` groups are collapsed up to
+    :data:`MAX_NESTING` levels, and a single remaining group means a single
+    object.
     """
-    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
-    return trimmed.endswith("}")
+    reduced = F.trim(F.regexp_replace(text, _STRING_LITERAL, '""'), F.lit(" \t\r\n"))
+    for _ in range(MAX_NESTING):
+        reduced = F.regexp_replace(reduced, r"\{[^{}]*\}", "0")
+    return F.when(text.rlike(r"^[^}]*\}[ \t\r\n]*$"), F.lit(True)).otherwise(reduced == "0")
 
 
 def json_type(variant_field: Column) -> Column:
@@ -88,20 +101,24 @@ def _is_special(metric: Column) -> Column:
     return F.isnan(metric) | (F.abs(metric) == F.lit(float("inf")))
 
 
-_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$"
-_NUMBER_TOKEN = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]"
+_NUMBER_TEXT = r'^(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?|"(NaN|Infinity|-Infinity)")$'
+_NUMBER_TOKEN = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)\s*[,}]"
 
 
 def as_sent(text: Column, typed_field: Column, name: str) -> Column:
     """A text field as sent: for a JSON number, its literal token.
 
     Spark's typed parse rewrites a number read as text (``10000000.0``
-    becomes ``1.0E7``).  For the rare values that come back as a bare number
-    the token is taken from the payload itself, and kept only when it reads
-    as the same number; strings are returned unchanged.
+    becomes ``1.0E7``, a bare ``NaN`` becomes ``"NaN"``).  For the rare
+    values that come back looking like a number the token is taken from the
+    payload itself, and kept only when it is the same number; strings are
+    returned unchanged.
     """
     token = F.regexp_extract(text, '"' + name + r'"\s*:\s*' + _NUMBER_TOKEN, 1)
-    same = (token != "") & (token.try_cast("double") == typed_field.try_cast("double"))
+    same = (token != "") & (
+        (token.try_cast("double") == typed_field.try_cast("double"))
+        | (typed_field == F.concat(F.lit('"'), token, F.lit('"')))
+    )
     return F.when(typed_field.rlike(_NUMBER_TEXT) & same, token).otherwise(typed_field)
 
 
@@ -125,13 +142,14 @@ def suspicious(value: Column, text: Column, typed: Column) -> Column:
     return (F.length(value) > 0) & text.isNotNull() & typed.isNotNull() & flag
 
 
-def reject_reason(value: Column, text: Column, typed: Column, loose: Column) -> Column:
+def reject_reason(value: Column, text: Column, typed: Column, loose: Column, single: Column) -> Column:
     """First reason that rejects a payload, NULL when it is accepted.
 
     ``text`` is :func:`payload_text` of ``value``, ``typed`` is
-    :func:`typed_parse` of ``text`` and ``loose`` is :func:`loose_parse` of
-    ``text`` for :func:`suspicious` rows and NULL for the others.  Compute
-    each once upstream, in that order, so the second parse stays rare.
+    :func:`typed_parse` of ``text``, ``loose`` is :func:`loose_parse` of
+    ``text`` for :func:`suspicious` rows (NULL for the others) and
+    ``single`` is :func:`single_object` of ``text``.  Compute each once
+    upstream, in that order, so the second parse stays rare.
     """
     well_formed = loose.isNotNull() & loose["_corrupt_record"].isNull()
     text_type_bad = F.lit(False)
@@ -147,10 +165,11 @@ def reject_reason(value: Column, text: Column, typed: Column, loose: Column) ->
     return (
         F.when(F.length(value) == 0, F.lit("empty"))
         .when(text.isNull(), F.lit("not_utf8"))
-        .when(typed.isNull() | ~ends_with_brace(text), F.lit("not_object"))
+        .when(typed.isNull(), F.lit("not_object"))
         .when(
             typed["_corrupt_record"].isNotNull(),
-            F.when(well_formed, F.lit("bad_type")).otherwise(F.lit("not_object")),
+            F.when(well_formed & single, F.lit("bad_type")).otherwise(F.lit("not_object")),
         )
+        .when(~single, F.lit("not_object"))
         .when(loose.isNotNull() & (text_type_bad | quoted_special), F.lit("bad_type"))
     )

@@ -15,25 +15,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantpulse.functions.cache import per_context
-from plantpulse.functions.payload import as_sent, loose_parse, payload_text, reject_reason, suspicious, typed_parse
+from plantpulse.functions.payload import (
+    as_sent,
+    loose_parse,
+    payload_text,
+    reject_reason,
+    single_object,
+    suspicious,
+    typed_parse,
+)
 from plantpulse.schemas import METRICS
 
 READING_COLUMNS = ("message_id", "publish_ts", "id", "time", "motor_power", "pressure", "temperature")
 
 
 @per_context
-def _parse_stages(value: str) -> tuple[Column, Column, Column, Column, list[Column]]:
+def _parse_stages(value: str) -> tuple[Column, Column, tuple[Column, Column], Column, list[Column]]:
     text = payload_text(F.col(value)).alias("_text")
     typed = typed_parse(F.col("_text")).alias("_typed")
     loose = F.when(suspicious(F.col(value), F.col("_text"), F.col("_typed")), loose_parse(F.col("_text"))).alias(
         "_loose"
     )
-    reason = reject_reason(F.col(value), F.col("_text"), F.col("_typed"), F.col("_loose")).alias("_reason")
+    single = F.when(F.col("_typed").isNotNull(), single_object(F.col("_text"))).alias("_single")
+    reason = reject_reason(
+        F.col(value), F.col("_text"), F.col("_typed"), F.col("_loose"), F.col("_single")
+    ).alias("_reason")
     ok = F.col("_reason").isNull()
     texts = [F.when(ok, as_sent(F.col("_text"), F.col("_typed")[f], f)).alias(f) for f in ("id", "time")]
     numbers = [F.when(ok, F.col("_typed")[f]).alias(f) for f in ("motor_power", "pressure", "temperature")]
     fields = texts + numbers
-    return text, typed, loose, reason, fields
+    return text, typed, (loose, single), reason, fields
 
 
 def with_parsed_payload(messages: DataFrame, value: str = "value") -> DataFrame:
@@ -47,7 +58,7 @@ def with_parsed_payload(messages: DataFrame, value: str = "value") -> DataFrame:
     text, typed, loose, reason, fields = _parse_stages(value)
     staged = messages.select("*", text)
     staged = staged.select("*", typed)
-    staged = staged.select("*", loose)
+    staged = staged.select("*", *loose)
     staged = staged.select("*", reason)
     keep = [c for c in messages.columns if c not in ("id", "time", "motor_power", "pressure", "temperature")]
     return staged.select(*keep, "_reason", *fields)

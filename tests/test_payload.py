@@ -45,6 +45,12 @@ CASES = [
     b'  {"id":"a"}  \n',
     b'{"id":"a"} x',
     b'{"id":"a"}]',
+    b'{"id":"a"}}',
+    b'{"id":"a"} {"id":"b"}',
+    b'{"id":"a","n":{"x":{"y":"}"}}}',
+    b'{"id":"a","n":"}{"}',
+    b'{"id":"a\\"}"}',
+    b'{"id":"a","temperature":"46"} {}',
     b"{'id':'a'}",
     b"{}",
     b'{"id":" 2B199B36-DE65 ","time":"30/11/2023 19:24"}',
@@ -74,7 +80,8 @@ def test_each_case_matches_rules(parsed_cases, i):
 
 
 def test_trailing_text_is_not_an_object(parsed_cases):
-    assert parsed_cases[str(CASES.index(b'{"id":"a"} x'))]._reason == "not_object"
+    for case in (b'{"id":"a"} x', b'{"id":"a"}}', b'{"id":"a"} {"id":"b"}'):
+        assert parsed_cases[str(CASES.index(case))]._reason == "not_object"
 
 
 def test_accepted_and_rejected_partition_the_input(spark, medium_dir):

@@ -36,7 +36,7 @@ def payloads(draw) -> bytes:
     elif shape == "array":
         text = "[" + text + "]"
     elif shape == "junk":
-        text = text + draw(st.sampled_from([" x", "]", ",", " 1"]))
+        text = text + draw(st.sampled_from([" x", "]", ",", " 1", "}", " {}", '{"a":1}', ' {"x":"}"}', "\n}"]))
     elif shape == "spaces":
         text = " \n" + text + " \t"
     elif shape == "scalar":
