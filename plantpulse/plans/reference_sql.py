@@ -508,6 +508,94 @@ SELECT CASE WHEN regexp_full_match(processingTime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [
 FROM archive GROUP BY 1, 2
 """
 
+# Plant export lines: physical line number, cleaned text, header and cells.
+_PLANT_LINES = r"""
+files AS (
+    SELECT path, string_split(body, chr(10)) AS pieces FROM plant_files
+),
+pieces AS (
+    SELECT path, unnest(pieces) AS raw, unnest(generate_series(1, len(pieces))) AS line_no, len(pieces) AS n
+    FROM files
+),
+cleaned AS (
+    SELECT path, line_no, n, raw,
+           regexp_replace(regexp_replace(raw, '^' || chr(65279), ''), chr(13) || '$', '') AS text
+    FROM pieces
+),
+headers AS (
+    SELECT path, text AS header_text, CASE WHEN contains(text, ';') THEN ';' ELSE ',' END AS sep
+    FROM cleaned WHERE line_no = 1
+),
+lines AS (
+    SELECT c.path, CAST(c.line_no AS INTEGER) AS line_no, h.sep,
+           CASE WHEN c.text = h.header_text THEN 'header' WHEN c.text = '' THEN 'empty' ELSE 'data' END AS kind,
+           string_split(c.text, h.sep) AS fields, string_split(h.header_text, h.sep) AS header
+    FROM cleaned c JOIN headers h USING (path)
+    WHERE NOT (c.line_no = c.n AND c.raw = '')
+),
+plant AS (
+    SELECT path, line_no, fields[1] AS time,
+           CASE WHEN regexp_full_match(fields[1], '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+                THEN try_strptime(fields[1], '%d/%m/%Y %H:%M') END AS event_ts,
+           CASE WHEN regexp_full_match(fields[list_position(header, 'Par agitador')], '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*')
+                THEN TRY_CAST(fields[list_position(header, 'Par agitador')] AS DOUBLE) END AS motor_power,
+           CASE WHEN regexp_full_match(fields[list_position(header, 'P abs SW mb')], '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*')
+                THEN TRY_CAST(fields[list_position(header, 'P abs SW mb')] AS DOUBLE) END AS pressure,
+           CASE WHEN regexp_full_match(fields[list_position(header, 'Tª SW')], '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*')
+                THEN TRY_CAST(fields[list_position(header, 'Tª SW')] AS DOUBLE) END AS temperature
+    FROM lines WHERE kind = 'data'
+)
+"""
+
+PLANT_BAND_COUNTS = _with(_PLANT_LINES) + """
+, long AS (
+    SELECT path, 'temperature' AS metric, temperature AS x FROM plant
+    UNION ALL SELECT path, 'pressure', pressure FROM plant
+    UNION ALL SELECT path, 'motor_power', motor_power FROM plant
+)
+SELECT path, metric,
+       CASE
+         WHEN isnan(x) THEN 'red'
+         WHEN metric = 'temperature' THEN CASE WHEN x >= 45 AND x <= 47 THEN 'green' WHEN (x >= 44 AND x < 45) OR (x > 47 AND x <= 48) THEN 'yellow' ELSE 'red' END
+         WHEN metric = 'pressure' THEN CASE WHEN x >= 60 AND x <= 70 THEN 'green' WHEN (x >= 58 AND x < 60) OR (x > 70 AND x <= 72) THEN 'yellow' ELSE 'red' END
+         ELSE CASE WHEN x >= 11 AND x <= 13 THEN 'green' WHEN (x >= 9 AND x < 11) OR (x > 13 AND x <= 15) THEN 'yellow' ELSE 'red' END
+       END AS colour,
+       count(*) AS n_lines
+FROM long WHERE x IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+PLANT_HISTORY_ALERTS = _with(
+    _PLANT_LINES,
+    """long_readings AS (
+    SELECT event_ts AS publish_ts, NULL AS ordering_key, 'temperature' AS metric, temperature AS x FROM plant WHERE event_ts IS NOT NULL
+    UNION ALL SELECT event_ts, NULL, 'pressure', pressure FROM plant WHERE event_ts IS NOT NULL
+    UNION ALL SELECT event_ts, NULL, 'motor_power', motor_power FROM plant WHERE event_ts IS NOT NULL
+)""",
+    _MEANS,
+) + """
+SELECT window_start, window_end, metric, mean, status, notification FROM alerts
+"""
+
+PLANT_CSV_VALIDATION = _with(_PLANT_LINES) + r"""
+, cells AS (
+    SELECT path, sep, kind, fields, len(fields) AS nf,
+           len(list_filter(fields[2:14], lambda c: c <> '' AND NOT regexp_full_match(c, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*'))) AS bad
+    FROM lines
+)
+SELECT c.path, any_value(c.sep) AS separator,
+       any_value(starts_with(f.body, chr(65279))) AS has_bom,
+       count(*) FILTER (WHERE c.kind = 'data') AS n_data_lines,
+       greatest(count(*) FILTER (WHERE c.kind = 'header') - 1, 0) AS n_header_repeats,
+       count(*) FILTER (WHERE c.kind = 'data' AND c.nf < 14) AS n_short_lines,
+       CAST(coalesce(sum(c.bad) FILTER (WHERE c.kind = 'data'), 0) AS BIGINT) AS n_bad_cells,
+       count(*) FILTER (WHERE c.kind = 'data' AND NOT coalesce(
+           regexp_full_match(c.fields[1], '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+           AND try_strptime(c.fields[1], '%d/%m/%Y %H:%M') IS NOT NULL, false)) AS n_bad_fecha,
+       count(*) FILTER (WHERE c.kind = 'data') - count(DISTINCT c.fields[1]) FILTER (WHERE c.kind = 'data') AS n_repeated_minutes
+FROM cells c JOIN plant_files f ON f.path = c.path
+GROUP BY c.path
+"""
+
 #: Query name -> DuckDB SQL.
 BY_QUERY = {
     "parse_messages": PARSE_MESSAGES,
@@ -548,4 +636,7 @@ BY_QUERY = {
     "scan_json_readings": SCAN_JSON_READINGS,
     "alert_archive": ALERT_ARCHIVE,
     "archived_alert_counts": ARCHIVED_ALERT_COUNTS,
+    "plant_band_counts": PLANT_BAND_COUNTS,
+    "plant_history_alerts": PLANT_HISTORY_ALERTS,
+    "plant_csv_validation": PLANT_CSV_VALIDATION,
 }
