@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.bands import colour_for
 from plantpulse.functions.clock import clock_time, reading_time, reading_time_format
-from plantpulse.functions.payload import JSON_OPTIONS, payload_text
+from plantpulse.functions.payload import JSON_OPTIONS, payload_text, single_object
 from plantpulse.operators import readings as reading_ops
 from plantpulse.operators.stats import exact_median
 from plantpulse.operators.windows import day_of, hour_of, shift, window_start
@@ -224,7 +224,8 @@ def payload_extra_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level payload keys outside the reading schema: how often, by how many producers, since when."""
     use_utc(spark)
     messages = reading_ops.dedupe_messages(read_messages(spark, tables_dir))
-    keys = F.map_keys(F.from_json(payload_text(F.col("value")), "map<string,string>", JSON_OPTIONS))
+    text = payload_text(F.col("value"))
+    keys = F.when(single_object(text), F.map_keys(F.from_json(text, "map<string,string>", JSON_OPTIONS)))
     exploded = messages.select(
         "message_id", "publish_ts", "ordering_key", F.explode(F.array_distinct(keys)).alias("key_name")
     ).where(~F.col("key_name").isin(*READING_KEYS))

@@ -346,3 +346,57 @@ def test_late_rows_independent_of_chunking(spark, folder):
     whole = {(r.window_start, r.n_late, r.max_delay_seconds) for r in timeline.late_rows_report(spark, folder).collect()}
     small = {(r.window_start, r.n_late, r.max_delay_seconds) for r in timeline.late_rows_report(spark, folder, chunk_rows=97).collect()}
     assert whole == small and whole
+
+
+def test_payload_extra_keys(spark, folder):
+    import json as _json
+
+    seen, stats = set(), {}
+    for m in ref.load_messages(folder):
+        if m["message_id"] in seen:
+            continue
+        seen.add(m["message_id"])
+        try:
+            obj = _json.loads(m["value"].decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if not isinstance(obj, dict):
+            continue
+        for k in obj:
+            if k in ("id", "time", "motor_power", "pressure", "temperature"):
+                continue
+            s = stats.setdefault(k, [0, set(), None, None])
+            s[0] += 1
+            if m["ordering_key"] is not None:
+                s[1].add(m["ordering_key"])
+            us = _us(m["publish_ts"])
+            s[2] = us if s[2] is None else min(s[2], us)
+            s[3] = us if s[3] is None else max(s[3], us)
+    exp = {k: (v[0], len(v[1]), v[2], v[3]) for k, v in stats.items()}
+    got = {
+        r.key_name: (r.n_messages, r.n_producers, _us(r.first_seen), _us(r.last_seen))
+        for r in reports.payload_extra_keys(spark, folder).collect()
+    }
+    assert got == exp
+
+
+def test_approx_distinct_within_bound(spark, folder, rows):
+    per = defaultdict(lambda: [0, set(), set()])
+    for r in rows:
+        us = _us(r["publish_ts"])
+        e = per[us - us % 3_600_000_000]
+        e[0] += 1
+        if r["ordering_key"] is not None:
+            e[1].add(r["ordering_key"])
+        if r["id"] is not None:
+            e[2].add(r["id"])
+    got = {_us(r.hour): r for r in reports.approx_distinct_producers(spark, folder).collect()}
+    assert got.keys() == per.keys()
+
+    def close(est, exact):
+        return abs(est - exact) <= (1 if exact < 20 else 0.05 * exact)
+
+    for h, (n, producers, ids) in per.items():
+        g = got[h]
+        assert g.n_readings == n
+        assert close(g.approx_producers, len(producers)) and close(g.approx_ids, len(ids))
