@@ -596,6 +596,29 @@ FROM cells c JOIN plant_files f ON f.path = c.path
 GROUP BY c.path
 """
 
+SCAN_PLANT_CSV = _with(_PLANT_LINES) + """
+SELECT l.path, l.line_no, l.sep AS separator, starts_with(f.body, chr(65279)) AS has_bom, l.fields
+FROM lines l JOIN plant_files f ON f.path = l.path
+WHERE l.kind = 'data'
+"""
+
+PLANT_WIDE_TO_LONG = _with(_PLANT_LINES) + r"""
+, data AS (
+    SELECT path, line_no, fields, header,
+           CASE WHEN regexp_full_match(fields[1], '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+                THEN try_strptime(fields[1], '%d/%m/%Y %H:%M') END AS event_ts
+    FROM lines WHERE kind = 'data'
+),
+cells AS (
+    SELECT path, line_no, event_ts, header[i] AS instrument, fields[i] AS cell
+    FROM data, range(2, 15) AS r(i)
+)
+SELECT path, line_no, event_ts, instrument,
+       CASE WHEN regexp_full_match(cell, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*')
+            THEN TRY_CAST(cell AS DOUBLE) END AS value
+FROM cells
+"""
+
 #: Query name -> DuckDB SQL.
 BY_QUERY = {
     "parse_messages": PARSE_MESSAGES,
@@ -639,4 +662,6 @@ BY_QUERY = {
     "plant_band_counts": PLANT_BAND_COUNTS,
     "plant_history_alerts": PLANT_HISTORY_ALERTS,
     "plant_csv_validation": PLANT_CSV_VALIDATION,
+    "scan_plant_csv": SCAN_PLANT_CSV,
+    "plant_wide_to_long": PLANT_WIDE_TO_LONG,
 }
