@@ -619,6 +619,35 @@ SELECT path, line_no, event_ts, instrument,
 FROM cells
 """
 
+RED_STREAKS = _with(_PARSED, _MEANS) + """
+, red AS (
+    SELECT metric, window_start, window_end, mean,
+           epoch_us(window_start) // 60000000
+             - row_number() OVER (PARTITION BY metric ORDER BY window_start) AS island
+    FROM alerts WHERE colour = 'red'
+)
+SELECT metric, min(window_start) AS streak_start, max(window_end) AS streak_end,
+       count(*) AS n_windows,
+       CASE WHEN bool_or(isnan(mean)) THEN CAST('NaN' AS DOUBLE) ELSE max(mean) END AS max_mean
+FROM red GROUP BY metric, island
+"""
+
+PAYLOAD_EXTRA_KEYS = _with(_PARSED) + """
+, once AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY message_id) AS k FROM msgs) WHERE k = 1
+),
+keyed AS (
+    SELECT message_id, publish_ts, ordering_key, unnest(list_distinct(json_keys(jtxt))) AS key_name
+    FROM (SELECT *, CASE WHEN json_valid(txt) AND json_type(CASE WHEN json_valid(txt) THEN txt END) = 'OBJECT'
+                         THEN txt END AS jtxt FROM once)
+    WHERE jtxt IS NOT NULL
+)
+SELECT key_name, count(*) AS n_messages, count(DISTINCT ordering_key) AS n_producers,
+       min(publish_ts) AS first_seen, max(publish_ts) AS last_seen
+FROM keyed WHERE key_name NOT IN ('id', 'time', 'motor_power', 'pressure', 'temperature')
+GROUP BY key_name
+"""
+
 #: Query name -> DuckDB SQL.
 BY_QUERY = {
     "parse_messages": PARSE_MESSAGES,
@@ -664,4 +693,6 @@ BY_QUERY = {
     "plant_csv_validation": PLANT_CSV_VALIDATION,
     "scan_plant_csv": SCAN_PLANT_CSV,
     "plant_wide_to_long": PLANT_WIDE_TO_LONG,
+    "red_streaks": RED_STREAKS,
+    "payload_extra_keys": PAYLOAD_EXTRA_KEYS,
 }
