@@ -648,6 +648,53 @@ FROM keyed WHERE key_name NOT IN ('id', 'time', 'motor_power', 'pressure', 'temp
 GROUP BY key_name
 """
 
+PRODUCER_SESSIONS = _with(_PARSED) + """
+, once AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY message_id) AS k FROM parsed) WHERE k = 1
+),
+gaps AS (
+    SELECT ordering_key AS producer, epoch_us(publish_ts) AS us, reason IS NOT NULL AS rejected,
+           CASE WHEN epoch_us(publish_ts) - lag(epoch_us(publish_ts)) OVER w < 30000000 THEN 0 ELSE 1 END AS new_session
+    FROM once WHERE ordering_key IS NOT NULL
+    WINDOW w AS (PARTITION BY ordering_key ORDER BY publish_ts)
+),
+numbered AS (
+    SELECT *, sum(new_session) OVER (PARTITION BY producer ORDER BY us ROWS UNBOUNDED PRECEDING) AS session
+    FROM gaps
+)
+SELECT producer, make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 30000000) AS session_end,
+       count(*) AS n_messages, count(*) FILTER (WHERE rejected) AS n_rejected
+FROM numbered GROUP BY producer, session
+"""
+
+SNAPSHOT_LATEST_EXPORT = _with(
+    _PARSED_TEMPLATE.replace(
+        "{source}",
+        "SELECT path, modification_time, encode(content) AS value, NULL AS message_id, "
+        "modification_time AS publish_ts, NULL AS ordering_key FROM snapshot_files",
+    )
+) + """
+SELECT path, modification_time, id, time, motor_power, pressure, temperature FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY modification_time DESC) AS k
+    FROM parsed WHERE reason IS NULL
+) WHERE k = 1
+"""
+
+_RAW_ROWS = """
+SELECT id, time,
+       TRY_CAST(CASE WHEN NOT (isnan(motor_power) OR isinf(motor_power)) THEN motor_power END AS DECIMAL(38, 9)) AS motor_power,
+       TRY_CAST(CASE WHEN NOT (isnan(pressure) OR isinf(pressure)) THEN pressure END AS DECIMAL(38, 9)) AS pressure,
+       TRY_CAST(CASE WHEN NOT (isnan(temperature) OR isinf(temperature)) THEN temperature END AS DECIMAL(38, 9)) AS temperature
+FROM readings
+"""
+
+RAW_TABLE_INGEST = _with(_PARSED) + _RAW_ROWS
+
+APPEND_RAW_TABLE = _with(_PARSED) + """
+SELECT id, time, motor_power, pressure, temperature FROM raw_readings
+UNION ALL
+""" + _RAW_ROWS
+
 #: Query name -> DuckDB SQL.
 BY_QUERY = {
     "parse_messages": PARSE_MESSAGES,
@@ -695,4 +742,7 @@ BY_QUERY = {
     "plant_wide_to_long": PLANT_WIDE_TO_LONG,
     "red_streaks": RED_STREAKS,
     "payload_extra_keys": PAYLOAD_EXTRA_KEYS,
+    "producer_sessions": PRODUCER_SESSIONS,
+    "snapshot_latest_export": SNAPSHOT_LATEST_EXPORT,
+    "raw_table_ingest": RAW_TABLE_INGEST,
 }
