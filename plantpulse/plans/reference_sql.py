@@ -695,6 +695,38 @@ SELECT id, time, motor_power, pressure, temperature FROM raw_readings
 UNION ALL
 """ + _RAW_ROWS
 
+ALERT_CONSISTENCY_CHECK = _with(_ARCHIVE) + """
+, matched AS (
+    SELECT a.*, b.status_prefix, b.label, b.green_low, b.green_high, b.yellow_low, b.yellow_high,
+           row_number() OVER (PARTITION BY a.event_id ORDER BY length(b.status_prefix) DESC NULLS LAST) AS k
+    FROM archive a LEFT JOIN band_limits b ON starts_with(a.status, b.status_prefix || '_')
+),
+rated AS (
+    SELECT *,
+           CASE
+             WHEN mean IS NULL OR status_prefix IS NULL THEN NULL
+             WHEN isnan(mean) THEN 'red'
+             WHEN mean >= green_low AND mean <= green_high THEN 'green'
+             WHEN (mean >= yellow_low AND mean < green_low) OR (mean > green_high AND mean <= yellow_high) THEN 'yellow'
+             ELSE 'red'
+           END AS colour
+    FROM matched WHERE k = 1
+),
+expected AS (
+    SELECT *,
+           CASE WHEN colour IS NOT NULL THEN status_prefix || '_' || colour END AS expected_status,
+           CASE colour
+             WHEN 'green' THEN 'The ' || label || ' is in the optimum range.'
+             WHEN 'yellow' THEN 'Caution! Actions might be neccessary, as the measured ' || label || ' is out of the optimum range.'
+             WHEN 'red' THEN 'Error! Machine is not working properly, the ' || label || ' is way out of the optimum range. Help is needed.'
+           END AS expected_text
+    FROM rated
+)
+SELECT event_id, mean, status, expected_status, expected_text IS NOT DISTINCT FROM notification AS notification_ok
+FROM expected
+WHERE status_prefix IS NULL OR expected_status IS DISTINCT FROM status OR expected_text IS DISTINCT FROM notification
+"""
+
 #: Query name -> DuckDB SQL.
 BY_QUERY = {
     "parse_messages": PARSE_MESSAGES,
@@ -745,4 +777,5 @@ BY_QUERY = {
     "producer_sessions": PRODUCER_SESSIONS,
     "snapshot_latest_export": SNAPSHOT_LATEST_EXPORT,
     "raw_table_ingest": RAW_TABLE_INGEST,
+    "alert_consistency_check": ALERT_CONSISTENCY_CHECK,
 }
