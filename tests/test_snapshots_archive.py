@@ -183,3 +183,40 @@ def test_alert_delivery_latency(spark, folder):
             assert abs(g.max_latency_seconds - max(lat)) < 1e-6
             assert abs(g.mean_latency_seconds - sum(lat) / len(lat)) < 1e-6
             assert min(lat) <= g.p50_latency_seconds <= max(lat)
+
+
+def test_consistency_check_on_made_up_alerts(spark, tmp_path):
+    import datetime as dt
+
+    import duckdb
+
+    from plantpulse.plans.reference_sql import ALERT_CONSISTENCY_CHECK
+
+    # Made-up alert pushes: one right, one wrong colour, one wrong text, one
+    # unknown prefix, one without a mean, one NaN mean rated red.
+    good = "The temperature is in the optimum range."
+    alerts = [
+        ("e1", {"processingTime": "2024-01-01 00:01:00.000000", "mean": 46.0, "status": "temp_green", "notification": good}),
+        ("e2", {"processingTime": "2024-01-01 00:02:00.000000", "mean": 50.0, "status": "temp_green", "notification": good}),
+        ("e3", {"processingTime": "2024-01-01 00:03:00.000000", "mean": 46.0, "status": "temp_green", "notification": "hello"}),
+        ("e4", {"processingTime": "2024-01-01 00:04:00.000000", "mean": 46.0, "status": "flow_green", "notification": good}),
+        ("e5", {"processingTime": "2024-01-01 00:05:00.000000", "status": "pressure_red", "notification": "x"}),
+        ("e6", {"processingTime": "2024-01-01 00:06:00.000000", "mean": float("nan"), "status": "mpower_red",
+                "notification": "Error! Machine is not working properly, the motor power is way out of the optimum range. Help is needed."}),
+    ]
+    rows = [(eid, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), base64.b64encode(json.dumps(a).encode()).decode(), {})
+            for eid, a in alerts]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, "event_id string, event_ts timestamp, data string, attributes map<string,string>").write.parquet(
+        str(folder / "alert_pushes.parquet")
+    )
+    from plantpulse.functions.bands import band_table
+
+    band_table(spark).write.parquet(str(folder / "band_limits.parquet"))
+    got = {r.event_id: (r.expected_status, r.notification_ok) for r in archive.alert_consistency_check(spark, str(folder)).collect()}
+    assert got == {"e2": ("temp_red", False), "e3": ("temp_green", False), "e4": (None, False), "e5": (None, False)}
+    con = duckdb.connect()
+    for t in ("alert_pushes", "band_limits"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet/*.parquet')")
+    exp = {r[0]: (r[3], r[4]) for r in con.execute(ALERT_CONSISTENCY_CHECK).fetchall()}
+    assert got == exp
