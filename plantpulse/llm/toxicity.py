@@ -21,11 +21,11 @@ from plantpulse.llm.hashing import PUNCTUATION, find_words, groups_of, mix, text
 from plantpulse.sources.tables import read_table
 
 #: The model is fitted on at most so many labelled documents, drawn by a hash of their id.
-MAX_TRAINING_DOCS = 20_000
+MAX_TRAINING_DOCS = 10_000
 #: Features that occur less often in the training documents say nothing about others.
-MIN_COUNT = 3
-EPOCHS = 5
-ALPHA, BETA, L1, L2 = 0.5, 1.0, 1.0, 1.0
+MIN_COUNT = 4
+EPOCHS = 4
+ALPHA, BETA, L1, L2 = 1.0, 1.0, 2.0, 0.1
 #: From this score on a document is called toxic.
 THRESHOLD = 0.3
 
