@@ -143,3 +143,11 @@ def shingles(words: Words, n: int, at: np.ndarray | None = None) -> tuple[np.nda
     for k in range(1, n):
         h = h * _BASE + words.hash[at + k]
     return at, mix(h)
+
+
+def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every ``width`` bytes of a buffer of at most BLOCK bytes."""
+    up, down = _powers()
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * down[: len(data) - width + 1])
