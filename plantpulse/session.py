@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -29,14 +28,14 @@ def use_utc(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables, topics and checkpoints written by jobs.
 
-    The cluster names it in ``spark.checkpoint.dir``.  When that setting is
-    missing (a local session in a test or a notebook), a private folder is
-    created and registered on the session so later calls share it.
+    The cluster names it in ``spark.checkpoint.dir``.  A local session without
+    that setting gets a private folder, which later calls share; on a cluster
+    every worker would see another disk there, so it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="plantpulse-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -45,11 +44,8 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared work root."""
-    path = f"{work_root(spark)}/plantpulse/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """Name of a fresh folder for one run of ``job`` under the shared work root; writers create it."""
+    return f"{work_root(spark)}/plantpulse/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
