@@ -9,9 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plantpulse.llm.hashing import groups_of, text_buffer
+
 #: A run of characters other than space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Bytes of text handed to a computation at once.
+PART_BYTES = 8 << 20
+
 
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it (in any case)."""
@@ -44,7 +49,9 @@ def add_struct(
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            yield pa.RecordBatch.from_arrays([*b.columns, compute(b.column(at))], [*b.schema.names, name])
+        for batch in batches:
+            for i, j in groups_of(text_buffer(batch.column(at))[1], PART_BYTES):
+                b = batch.slice(i, j - i)
+                yield pa.RecordBatch.from_arrays([*b.columns, compute(b.column(at))], [*b.schema.names, name])
 
     return docs.mapInArrow(run, out)

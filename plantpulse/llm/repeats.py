@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.llm.columns import add_struct
+from plantpulse.llm.columns import PART_BYTES, add_struct
 from plantpulse.llm.hashing import BLOCK, groups_of, stretch_hashes, text_buffer, window_hashes
 from plantpulse.llm.suffixes import repeated
 from plantpulse.session import broadcast_if_small, new_run_dir
@@ -29,7 +29,7 @@ WIDTH = 400
 #: Bytes hashed for the keys.  Texts that share less than this have no key in common.
 KEY_WIDTH = 128
 #: Bytes of stretches sorted at once.
-SORT_BYTES = 4 << 20
+SORT_BYTES = 3 << 19
 #: Keys with more different stretches are resolved by counting their strings instead.
 HOT_KEY = 5000
 
@@ -205,7 +205,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the spans of every text and take them out."""
-    for b in batches:
+    parts = (b.slice(i, j - i) for b in batches for i, j in groups_of(text_buffer(b.column("text"))[1], PART_BYTES))
+    for b in parts:
         rest, spans = [], []
         for text, found in zip(b.column("text").to_pylist(), b.column("spans").to_pylist()):
             kept, at, own = [], 0, []
