@@ -8,7 +8,8 @@ similarity; the full sets confirm it.
 A list may hold thousands of copies of one text, so its members are not all
 paired.  Equal sets are merged first.  Each member of a list is then compared
 with one hub, the member that shares most of its shingles.  Only texts that
-stay outside the hub's component are compared with the other members.
+stay outside the hub's component are compared with others around the hub, and
+only if what each shares with the hub leaves room for a link.
 """
 
 from __future__ import annotations
@@ -89,6 +90,21 @@ def _sets(text: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([_lists(list(shingle_sets(text)))], ["shingles"])
 
 
+def _against_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which of its hub's shingles a text has, as bits, and the sizes of their intersection and union."""
+    for b in batches:
+        bits, common, union = [], [], []
+        for own, hub in zip(b.column("shingles"), b.column("hub_shingles")):
+            own, hub = own.values.to_numpy(), hub.values.to_numpy()
+            found = np.isin(hub, own, assume_unique=True)
+            packed = np.packbits(found)
+            bits.append(np.append(packed, np.zeros(-len(packed) % 8, np.uint8)).view(np.int64))
+            common.append(int(found.sum()))
+            union.append(len(own) + len(hub) - common[-1])
+        columns = [pa.array(bits, pa.list_(pa.int64())), pa.array(common, pa.int32()), pa.array(union, pa.int32())]
+        yield pa.RecordBatch.from_arrays([b.column("id"), b.column("hub"), *columns], ["id", "hub", "bits", "common", "union"])
+
+
 def _estimate(a: Column, b: Column) -> Column:
     """Similarity of two sets from the bottom-k sketch of their union."""
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
@@ -149,21 +165,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     best = F.struct(F.col("known") / F.col("n"), -F.col("id"))
     hubs = members.groupBy("value").agg(F.max_by("id", best).alias("hub"))
-    pairs = members.join(hubs, "value").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = stage(_confirm(pairs, texts, sets), f"{folder}/hub_links")
+    pairs = members.join(hubs, "value").where("id != hub").select("id", "hub").distinct()
+    both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
+    near = both.select("id", "hub", "shingles", "hub_shingles").mapInArrow(_against_hub, "id long, hub long, bits array<long>, common int, union int")
+    near = stage(near, f"{folder}/near_hub")
+    links = near.where(100 * F.col("common") >= SIMILAR_PERCENT * F.col("union")).select(F.col("id").alias("a"), F.col("hub").alias("b"))
     groups = components(links, f"{folder}/hub_groups")
 
-    # What a hub did not take in is compared with all others of the list.
-    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    placed = stage(placed.join(hubs, "value"), f"{folder}/placed")
-    of_hub = placed.where("id = hub").select("value", F.col("component").alias("hub_component"))
-    outside = placed.join(of_hub, "value").where("component != hub_component")
-    columns = ["id", "known", "n", "component"]
-    left = outside.select("value", *[F.col(c).alias(f"{c}_a") for c in columns])
-    right = placed.select("value", *[F.col(c).alias(f"{c}_b") for c in columns])
-    # common <= known, and common / (n_a + n_b - common) must reach the limit.
-    possible = (100 + SIMILAR_PERCENT) * F.least("known_a", "known_b") >= SIMILAR_PERCENT * (F.col("n_a") + F.col("n_b"))
-    rest = left.join(right, (left["value"] == right["value"]) & (F.col("component_a") != F.col("component_b")) & possible)
+    # What a hub did not take in is compared with the others around it.  Two
+    # texts share what both share with the hub, which their bits tell exactly,
+    # and at most the smaller rest of known shingles.
+    group_of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
+    placed = (
+        near.join(texts.select("id", "n", "known"), "id")
+        .join(group_of("id"), "id", "left")
+        .join(group_of("hub"), "hub", "left")
+        .select("hub", "id", "n", "bits", (F.col("known") - F.col("common")).alias("rest"), *[F.coalesce(f"{c}_group", c).alias(f"{c}_group") for c in ("id", "hub")])
+    )
+    placed = stage(placed, f"{folder}/placed")
+    side = lambda df, x: df.select("hub", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "bits", "rest", "id_group")])
+    shared_bits = F.zip_with("bits_a", "bits_b", lambda p, q: F.bit_count(p.bitwiseAND(q)))
+    most = F.aggregate(shared_bits, F.lit(0), lambda total, x: total + x) + F.least("rest_a", "rest_b")
+    sizes = F.col("n_a") + F.col("n_b")
+    possible = (
+        (F.col("id_group_a") != F.col("id_group_b"))
+        & (100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b"))
+        & ((100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * sizes)
+    )
+    left, right = side(placed.where("id_group != hub_group"), "a"), side(placed, "b")
+    rest = left.join(right, (left["hub"] == right["hub"]) & possible)
     rest = rest.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct()
     more = stage(_confirm(rest, texts, sets), f"{folder}/other_links")
     groups = components(links.unionByName(more), f"{folder}/groups")
