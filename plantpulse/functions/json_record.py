@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.payload import JSON_OPTIONS, is_number, is_text_or_number, json_type, single_object
 
-BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 def strict_base64(text: Column) -> Column:

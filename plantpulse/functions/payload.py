@@ -56,8 +56,6 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-#: Nesting depth up to which text after an object is detected exactly.
-MAX_NESTING = 8
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -69,14 +67,20 @@ def single_object(text: Column) -> Column:
     non-blank character (one linear regex test) the answer is immediate;
     only texts with more braces (nested objects, braces in strings, or
     something after the object) take the slow path: string literals are
-    blanked, innermost ``{...}`` groups are collapsed up to
-    :data:`MAX_NESTING` levels, and a single remaining group means a single
-    object.
+    blanked, and a count of the open braces must fall to zero once, at the
+    last character.  Objects may be nested to any depth.
     """
-    reduced = F.trim(F.regexp_replace(text, _STRING_LITERAL, '""'), F.lit(" \t\r\n"))
-    for _ in range(MAX_NESTING):
-        reduced = F.regexp_replace(reduced, r"\{[^{}]*\}", "0")
-    return F.when(text.rlike(r"^[^}]*\}[ \t\r\n]*$"), F.lit(True)).otherwise(reduced == "0")
+    plain = F.trim(F.regexp_replace(text, _STRING_LITERAL, '""'), F.lit(" \t\r\n"))
+    braces = F.split(F.regexp_replace(plain, r"[^{}]+", ""), "")
+    start = F.struct(F.lit(0).alias("open"), F.lit(0).alias("closed"))
+
+    def step(state: Column, brace: Column) -> Column:
+        now = state["open"] + F.when(brace == "{", 1).when(brace == "}", -1).otherwise(0)
+        ends = F.when((brace == "}") & (now <= 0), 1).otherwise(0)
+        return F.struct(now.alias("open"), (state["closed"] + ends).alias("closed"))
+
+    single = plain.endswith("}") & (F.aggregate(braces, start, step)["closed"] == 1)
+    return F.when(text.rlike(r"^[^}]*\}[ \t\r\n]*$"), F.lit(True)).otherwise(single)
 
 
 def json_type(variant_field: Column) -> Column:

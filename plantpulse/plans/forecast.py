@@ -43,7 +43,7 @@ def transition_features(alerts: DataFrame) -> DataFrame:
     had_before = F.col("prev_window_start") == minute_before
     has_after = F.col("next_window_start") == minute_after
     trend = (
-        F.when(~had_before | F.isnan("mean") | F.isnan("prev_mean"), F.lit("unknown"))
+        F.when(~F.coalesce(had_before, F.lit(False)) | F.isnan("mean") | F.isnan("prev_mean"), F.lit("unknown"))
         .when(F.col("mean") > F.col("prev_mean"), F.lit("up"))
         .when(F.col("mean") < F.col("prev_mean"), F.lit("down"))
         .otherwise(F.lit("flat"))

@@ -129,3 +129,12 @@ def test_nan_kept_in_long_form(spark):
     )
     long = {r.metric: r.value for r in ops.extract_metrics(ops.parse_messages(df)).collect()}
     assert math.isnan(long["temperature"]) and long["pressure"] is None and long["motor_power"] is None
+
+
+@pytest.mark.parametrize("depth", [1, 8, 9, 50])
+def test_objects_nested_to_any_depth_are_single(spark, depth):
+    from plantpulse.functions.payload import single_object
+
+    text = '{"a": ' * depth + '"}{"' + "}" * depth
+    rows = spark.createDataFrame([(text, True), (text + " 5", False), (text + "{}", False), (text + "}", False)], "t string, ok boolean")
+    assert all(r["ok"] == r["s"] for r in rows.select("ok", single_object(rows["t"]).alias("s")).collect())
