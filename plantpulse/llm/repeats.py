@@ -9,8 +9,6 @@ compared, by a suffix sort of the texts that share keys.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa

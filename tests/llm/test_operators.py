@@ -145,11 +145,10 @@ def test_cuts_give_the_smallest_largest_shard():
         sizes, shards = [rng.randint(0, 20) for _ in range(rng.randint(0, 12))], rng.randint(1, 4)
         cuts = [0, *sharding.cut_points(sizes, shards), len(sizes)]
         largest = max(sum(sizes[a:b]) for a, b in zip(cuts, cuts[1:]))
-        best = {0: 0}
         table = [[0] + [10**9] * len(sizes)]
         for _ in range(shards):
             table.append([min(max(table[-1][a], sum(sizes[a:b])) for a in range(b + 1)) for b in range(len(sizes) + 1)])
-        assert cuts == sorted(cuts) and largest == table[-1][-1], (sizes, shards, best)
+        assert cuts == sorted(cuts) and largest == table[-1][-1], (sizes, shards)
 
 
 def test_slots_have_no_gaps_and_copies_stay_together(docs, monkeypatch):
