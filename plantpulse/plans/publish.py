@@ -14,8 +14,9 @@ from plantpulse.functions.encode import alert_payload, clock_text, reading_paylo
 from plantpulse.operators import readings as reading_ops
 from plantpulse.plans.monitoring import machine_alerts
 from plantpulse.session import new_run_dir, use_utc
+from plantpulse.sinks.raw_table import path_exists
 from plantpulse.sinks.tables import stage
-from plantpulse.sinks.topics import envelopes, write_topic
+from plantpulse.sinks.topics import envelopes, read_topic, write_topic
 from plantpulse.sources.tables import read_messages
 
 
@@ -33,16 +34,32 @@ def publish_readings(spark: SparkSession, tables_dir: str, topic_dir: str | None
     return staged.select("message_id", "value", "attributes", "publish_ts")
 
 
+def send_alerts(alerts: DataFrame, topic_dir: str, folder: str) -> DataFrame:
+    """Publish rated alerts that the topic does not hold yet, one message each; returns what was published.
+
+    An alert's message id is made of its metric and window, so an alert sent
+    before is recognised.  Adds processingTime, message_id, value and
+    attributes to the alerts.  ``folder`` takes a staged copy.
+    """
+    spark = alerts.sparkSession
+    named = alerts.withColumn("message_id", F.concat_ws("@", "metric", F.unix_seconds("window_start")))
+    sent = read_topic(spark, topic_dir).select("message_id") if path_exists(spark, topic_dir) else None
+    fresh = named if sent is None else named.join(sent, "message_id", "left_anti")
+    encoded = fresh.withColumn("processingTime", clock_text(F.current_timestamp())).withColumns(
+        {"value": alert_payload(), "attributes": F.create_map().cast("map<string,string>")}
+    )
+    staged = stage(encoded, folder)
+    write_topic(envelopes(staged, F.col("value"), message_id=F.col("message_id")), topic_dir)
+    return staged
+
+
 def publish_alerts(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
     """One message per minute alert, its payload the encoded alert, without attributes.
 
-    Returns window_start and metric (to identify each alert), value and
-    attributes, as written.
+    Alerts that the topic already holds are not sent again.  Returns
+    window_start and metric (to identify each alert), value and attributes of
+    the messages written.
     """
-    alerts = machine_alerts(spark, tables_dir).withColumn("processingTime", clock_text(F.current_timestamp()))
-    encoded = alerts.select("window_start", "metric", alert_payload().alias("value"), F.create_map().cast(
-        "map<string,string>").alias("attributes"))
     run = new_run_dir(spark, "publish_alerts")
-    staged = stage(encoded, f"{run}/published")
-    write_topic(envelopes(staged, F.col("value")), topic_dir or f"{run}/topic")
-    return staged
+    sent = send_alerts(machine_alerts(spark, tables_dir), topic_dir or f"{run}/topic", f"{run}/published")
+    return sent.select("window_start", "metric", "value", "attributes")

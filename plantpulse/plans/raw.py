@@ -17,6 +17,7 @@ from plantpulse.operators import readings as reading_ops
 from plantpulse.schemas import RAW_TABLE
 from plantpulse.session import new_run_dir, use_utc
 from plantpulse.sinks import raw_table as rt
+from plantpulse.sinks.tables import stage
 from plantpulse.sources.tables import read_messages, read_schema_fields, read_table
 
 
@@ -87,10 +88,9 @@ def upsert_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     For each non-NULL id: the incoming row with the greatest publish_ts, then
     message_id; otherwise the stored row greatest by time, then temperature,
-    pressure, motor_power (NULL lowest).  Rows with a NULL id are all kept;
-    an incoming one identical to a stored one is not added again, so a rerun
-    with the same input changes nothing.  One aggregation per id, combined
-    map-side, so an id repeated many times costs one row per task.
+    pressure, motor_power (NULL lowest).  Rows with a NULL id are all kept.
+    One aggregation per id, combined map-side, so an id repeated many times
+    costs one row per task.
     """
     cols = [f.name for f in RAW_TABLE.fields]
 
@@ -117,14 +117,22 @@ def upsert_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .select(*[F.col("_r")[c].alias(c) for c in cols])
     )
     null_stored = stored.where(F.col("id").isNull()).select(*cols)
-    null_incoming = incoming.where(F.col("id").isNull()).select(*cols).exceptAll(null_stored)
+    null_incoming = incoming.where(F.col("id").isNull()).select(*cols)
     return best.unionByName(null_stored).unionByName(null_incoming)
 
 
 def upsert_raw_table(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
-    """Merge incoming readings into the raw table by id and store the result as its new version."""
-    merged = upsert_rows(rt.read_raw_table(spark, table), incoming)
-    return rt.replace_table(spark, merged, table, f"merge-{uuid.uuid4().hex[:12]}")
+    """Merge incoming readings into the raw table by id and store the result as its new version.
+
+    Readings without an id cannot replace one another, so the table remembers
+    which of their messages it holds: merging the same input again changes
+    nothing.
+    """
+    run = f"merge-{uuid.uuid4().hex[:12]}"
+    unnamed = incoming.where("id IS NULL").join(rt.merged_messages(spark, table), "message_id", "left_anti")
+    unnamed = stage(unnamed, f"{table}/_staging/unnamed={run}")
+    merged = upsert_rows(rt.read_raw_table(spark, table), incoming.where("id IS NOT NULL").unionByName(unnamed))
+    return rt.replace_table(spark, merged, table, run, unnamed)
 
 
 def incoming_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

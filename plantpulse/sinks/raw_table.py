@@ -2,17 +2,23 @@
 
 Layout of a table folder::
 
-    <table>/data/v=<n>/   stored readings of version n (any sub-folders)
-    <table>/_ingested/    index of appended message ids, by batch
-    <table>/_quarantine/  rejected messages with their reason
-
-Readers take the highest version and list it recursively.  Appends go into
-the current version under a folder named for their batch label and
-overwrite only that folder, so replaying a batch after a failure rewrites
-the same rows instead of adding them twice.  Message ids already in the
-index (from other batches) are left out with an anti-join on
-(hour, message_id).  Rewrites (de-duplication, merges) write version n+1
-from a staged copy; older versions are left in place, never deleted.
+    <table>/data/v=<n>/      stored readings of version n (any sub-folders)
+    <table>/_versions/v=<n>  empty file that declares version n complete
+    <table>/_merged/v=<n>/   message ids merged without a reading id by version n
+    <table>/_ingested/       index of appended message ids, by batch
+    <table>/_quarantine/     rejected messages with their reason
+
+Version 1 grows by appends.  Rewrites (de-duplication, merges) write a new
+version from a staged copy and declare it complete at the end; readers take
+the newest complete version, so a rewrite that failed or still runs is not
+seen.  Older versions are left in place, never deleted.  A table is written by
+one job at a time.
+
+Appends go into the current version under a folder named for their batch label
+and overwrite only that folder, so replaying a batch after a failure rewrites
+the same rows instead of adding them twice; a batch that went into an older
+version is already part of its rewrite.  Message ids already in the index (from
+other batches) are left out with an anti-join on (hour, message_id).
 """
 
 from __future__ import annotations
@@ -23,15 +29,10 @@ from pyspark.sql import types as T
 
 from plantpulse.schemas import DESCRIPTOR_TYPES, RAW_TABLE
 
-#: Upper bound on descriptor rows; a descriptor is table metadata, not data.
-MAX_DESCRIPTOR_FIELDS = 10_000
-
 
 def descriptor_fields(fields: DataFrame) -> list[tuple[str, str, str]]:
     """(name, type, mode) of a descriptor, in position order."""
-    rows = fields.orderBy("position").select("name", "type", "mode").limit(MAX_DESCRIPTOR_FIELDS + 1).collect()
-    if len(rows) > MAX_DESCRIPTOR_FIELDS:
-        raise ValueError("descriptor has too many fields")
+    rows = fields.orderBy("position").select("name", "type", "mode").collect()
     return [(r["name"], r["type"].upper(), r["mode"].upper()) for r in rows]
 
 
@@ -74,27 +75,26 @@ def conform(
     return out
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop path and the file system that holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _file_system(spark, path)
     return bool(fs.exists(p))
 
 
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers n of the entries ``v=<n>`` of a folder, which may be missing."""
+    p, fs = _file_system(spark, f"{folder}/v=*")
+    return [int(found.getPath().getName()[2:]) for found in fs.globStatus(p) or []]
+
+
 def current_version(spark: SparkSession, table: str) -> int:
-    """Highest data version of a table folder, 0 when it has none."""
-    data = f"{table}/data"
-    if not path_exists(spark, data):
-        return 0
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(data)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = [0]
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            versions.append(int(name[2:]))
-    return max(versions)
+    """Newest complete version of a table; 1 as long as nothing was rewritten."""
+    return max([1, *_versions(spark, f"{table}/_versions")])
 
 
 def version_dir(table: str, version: int) -> str:
@@ -103,12 +103,10 @@ def version_dir(table: str, version: int) -> str:
 
 def read_raw_table(spark: SparkSession, table: str, schema: T.StructType = RAW_TABLE) -> DataFrame:
     """All stored rows of the current version of a table (empty when missing)."""
-    v = current_version(spark, table)
-    if v == 0:
+    folder = version_dir(table, current_version(spark, table))
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").option(
-        "pathGlobFilter", "*.parquet"
-    ).parquet(version_dir(table, v))
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder)
 
 
 #: Above this many distinct hours in one batch the index is read unpruned.
@@ -140,6 +138,18 @@ def append_new(
     index by hour); ``project`` turns the new rows into the stored columns.
     Replaying the same ``batch`` label rewrites the same rows.
     """
+    index_dir, new_dir = f"{table}/_ingested/batch={batch}", f"{table}/_staging/new={batch}"
+
+    def record(new: DataFrame) -> None:
+        ids = new.select(F.col(key).alias("message_id"), "hour_key")
+        ids.write.mode("overwrite").partitionBy("hour_key").parquet(index_dir)
+
+    version = current_version(spark, table)
+    for older in range(1, version):
+        written = f"{version_dir(table, older)}/batch-{batch}"
+        if path_exists(spark, f"{written}/_SUCCESS"):
+            record(spark.read.parquet(new_dir))
+            return spark.read.schema(schema).parquet(written)
     staged_dir = f"{table}/_staging/batch={batch}"
     hour_key = F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("bigint")
     rows.withColumn("hour_key", hour_key).write.mode("overwrite").parquet(staged_dir)
@@ -150,14 +160,11 @@ def append_new(
     seen = _index(spark, table, hours if len(hours) <= MAX_PRUNED_HOURS else None)
     earlier = seen.where(F.col("batch") != batch).select("hour_key", F.col("message_id").alias(key))
     new = fresh.join(earlier, ["hour_key", key], "left_anti")
-    new_dir = f"{table}/_staging/new={batch}"
     new.write.mode("overwrite").parquet(new_dir)
     new = spark.read.parquet(new_dir)
-    target = f"{version_dir(table, max(current_version(spark, table), 1))}/batch-{batch}"
+    target = f"{version_dir(table, version)}/batch-{batch}"
     project(new).write.mode("overwrite").parquet(target)
-    new.select(F.col(key).alias("message_id"), "hour_key").write.mode("overwrite").partitionBy("hour_key").parquet(
-        f"{table}/_ingested/batch={batch}"
-    )
+    record(new)
     return spark.read.schema(schema).parquet(target)
 
 
@@ -190,20 +197,35 @@ def quarantine(rejects: DataFrame, table: str, batch: str) -> None:
     rejects.write.mode("overwrite").parquet(f"{table}/_quarantine/batch={batch}")
 
 
-def replace_table(spark: SparkSession, rows: DataFrame, table: str, batch: str) -> DataFrame:
+def merged_messages(spark: SparkSession, table: str) -> DataFrame:
+    """Ids of the messages that complete rewrites merged as rows without a reading id."""
+    folder, schema = f"{table}/_merged", "message_id string, v int"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema).select("message_id")
+    done = _versions(spark, f"{table}/_versions")
+    return spark.read.schema(schema).parquet(folder).where(F.col("v").isin(done)).select("message_id")
+
+
+def replace_table(spark: SparkSession, rows: DataFrame, table: str, batch: str, merged: DataFrame | None = None) -> DataFrame:
     """Make ``rows`` the table's content as a new version, through a staged copy.
 
     ``rows`` may be computed from the table itself: it is written to a
     staging folder first, and the new version is written from that copy.
+    ``merged`` holds the ``message_id`` to add to :func:`merged_messages`.
     """
     staging = f"{table}/_staging/rewrite={batch}"
     rows.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
-    target = f"{version_dir(table, current_version(spark, table) + 1)}/rewrite-{batch}"
-    staged.write.mode("overwrite").parquet(target)
+    # A number stays taken even if the rewrite that took it never ended.
+    version = max([1, *_versions(spark, f"{table}/data")]) + 1
+    staged.write.parquet(f"{version_dir(table, version)}/rewrite-{batch}")
+    if merged is not None:
+        merged.select("message_id").write.parquet(f"{table}/_merged/v={version:06d}")
+    p, fs = _file_system(spark, f"{table}/_versions/v={version:06d}")
+    fs.create(p, False).close()
     return read_raw_table(spark, table, rows.schema)
 
 
 def seed_table(spark: SparkSession, rows: DataFrame, table: str) -> None:
     """Create a table whose first version holds ``rows`` (for example stored history)."""
-    rows.write.mode("overwrite").parquet(f"{version_dir(table, max(current_version(spark, table), 1))}/seed")
+    rows.write.mode("overwrite").parquet(f"{version_dir(table, current_version(spark, table))}/seed")

@@ -76,8 +76,8 @@ def plant_lines(files: DataFrame) -> DataFrame:
         F.posexplode("_pieces").alias("_pos", "_line"),
     )
     # A body ending in a line break leaves one empty piece after it, which is
-    # not a line of the file.
-    lines = raw.where(~((F.col("_pos") == F.col("_n_pieces") - 1) & (F.col("_line") == "")))
+    # not a line of the file.  An empty file counts as an empty header.
+    lines = raw.where(~((F.col("_pos") > 0) & (F.col("_pos") == F.col("_n_pieces") - 1) & (F.col("_line") == "")))
     lines = lines.withColumn("text", _clean(F.col("_line")))
     sep = F.when(F.col("_header_text").contains(";"), F.lit(";")).otherwise(F.lit(","))
     lines = lines.withColumn("separator", sep)
