@@ -10,14 +10,17 @@ epoch-aligned and half-open on the broker publish time, in UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.encode import alert_payload, clock_text
 from plantpulse.operators import alerts as alert_ops
 from plantpulse.operators import readings as reading_ops
 from plantpulse.operators.windows import tumbling_window as add_window
-from plantpulse.operators.windows import window_means
+from plantpulse.operators.windows import window_mean_parts, window_means, window_start
+from plantpulse.schemas import METRICS, RAW_DECIMAL
 from plantpulse.session import use_utc
 from plantpulse.sources.tables import read_band_limits, read_messages
 
@@ -52,6 +55,54 @@ def machine_alerts_by_producer(spark: SparkSession, tables_dir: str) -> DataFram
     return alert_ops.machine_alerts(readings, keys=("producer",))
 
 
+def red_alert_producers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each red minute alert, the producers without whose readings the minute would not be red.
+
+    Readings are summed per minute and producer first.  The mean of the others
+    adds up the sums before and after a producer, so nothing is subtracted
+    and it is as exact as the alert's own.
+    """
+    readings = _readings(spark, tables_dir, ("ordering_key",), METRIC_READING)
+    minutes = readings.select(F.col("ordering_key").alias("producer"), window_start(F.col("publish_ts")).alias("window_start"), *METRICS)
+    parts = ("n", "nbad", "dsum", "fsum")
+    per_metric = [F.struct(F.lit(m).alias("metric"), *[F.col(f"{m}_{p}").alias(p) for p in parts]) for m in METRICS]
+    sums = window_mean_parts(minutes, ["window_start", "producer"]).select("window_start", "producer", F.inline(F.array(*per_metric)))
+    # A producer without finite values adds zero; a null sum means that the decimal overflowed.
+    dsum = F.when(F.col("n") == F.col("nbad"), F.lit(0).cast(RAW_DECIMAL)).otherwise(F.col("dsum"))
+    sums = sums.where("n > 0").withColumn("dsum", dsum).withColumn("overflow", F.col("dsum").isNull().cast("int"))
+
+    minute = Window.partitionBy("window_start", "metric")
+    before = minute.orderBy("producer").rowsBetween(Window.unboundedPreceding, -1)
+    after = minute.orderBy("producer").rowsBetween(1, Window.unboundedFollowing)
+
+    def mean_of(name: str, total: Callable[[str], Column]) -> dict[str, Column]:
+        exact = (total("nbad") == 0) & (total("overflow") == 0)
+        exact_sum = F.when(exact, total("dsum"))
+        mean = F.when(total("n") > 0, F.coalesce(exact_sum.cast("double"), total("fsum")) / total("n"))
+        return {f"{name}_n": total("n"), f"{name}_sum": exact_sum, f"{name}_mean": mean}
+
+    def others(part: str) -> Column:
+        return F.try_add(*[F.coalesce(F.try_sum(part).over(w), F.lit(0)) for w in (before, after)])
+
+    both = sums.withColumns(mean_of("all", lambda part: F.try_sum(part).over(minute)) | mean_of("rest", others))
+    both = both.select("window_start", "metric", "producer", F.col("n").alias("own_n"), *[f"{s}_{c}" for s in ("all", "rest") for c in ("n", "sum", "mean")])
+
+    def rated(df: DataFrame, name: str) -> DataFrame:
+        named = df.withColumns({"mean": F.col(f"{name}_mean"), "n_values": F.col(f"{name}_n"), "exact_sum": F.col(f"{name}_sum")})
+        return alert_ops.rate_means(named)
+
+    red = rated(both, "all").where("colour = 'red'").drop("mean", "n_values", "exact_sum", "colour", "status", "notification")
+    return rated(red.where("rest_n > 0"), "rest").where("colour != 'red'").select(
+        "window_start",
+        "metric",
+        "producer",
+        F.col("all_mean").alias("mean"),
+        F.col("own_n").alias("n_values"),
+        F.col("rest_mean").alias("mean_without"),
+        F.col("status").alias("status_without"),
+    )
+
+
 def alerts_with_band_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The minute alerts rated against the band table instead of built-in limits."""
     means = window_means(_readings(spark, tables_dir, columns=METRIC_READING))

@@ -7,7 +7,7 @@ back to the same DOUBLE, with NaN and infinities as bare tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.functions.encode import alert_payload, clock_text, reading_payload
@@ -34,15 +34,19 @@ def publish_readings(spark: SparkSession, tables_dir: str, topic_dir: str | None
     return staged.select("message_id", "value", "attributes", "publish_ts")
 
 
-def send_alerts(alerts: DataFrame, topic_dir: str, folder: str) -> DataFrame:
+def alert_id(revision: Column | None = None) -> Column:
+    """Message id of an alert, made of its metric and window, and of its ``revision`` if it corrects another."""
+    return F.concat_ws("@", "metric", F.unix_seconds("window_start").cast("string"), *([] if revision is None else [revision]))
+
+
+def send_alerts(alerts: DataFrame, topic_dir: str, folder: str, revision: Column | None = None) -> DataFrame:
     """Publish rated alerts that the topic does not hold yet, one message each; returns what was published.
 
-    An alert's message id is made of its metric and window, so an alert sent
-    before is recognised.  Adds processingTime, message_id, value and
+    An alert sent before is recognised by its :func:`alert_id`.  Adds processingTime, message_id, value and
     attributes to the alerts.  ``folder`` takes a staged copy.
     """
     spark = alerts.sparkSession
-    named = alerts.withColumn("message_id", F.concat_ws("@", "metric", F.unix_seconds("window_start")))
+    named = alerts.withColumn("message_id", alert_id(revision))
     sent = read_topic(spark, topic_dir).select("message_id") if path_exists(spark, topic_dir) else None
     fresh = named if sent is None else named.join(sent, "message_id", "left_anti")
     encoded = fresh.withColumn("processingTime", clock_text(F.current_timestamp())).withColumns(

@@ -3,21 +3,24 @@ sample-and-hold resampling, producer sessions and late-arrival accounting.
 
 None of them sorts a whole key in one task: neighbours come from the bucketed
 operators in :mod:`plantpulse.operators.sequence`, latest values from
-``max_by`` aggregates (combined map-side), and sessions from Spark's session
-windows, which merge sessions locally before the shuffle.
+``max_by`` aggregates (combined map-side), and sessions from running maxima
+stitched over time buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plantpulse.operators.alerts import ALERT_COLUMNS, rate_means
 from plantpulse.operators.readings import READING_COLUMNS, dedupe_copies, split_parsed, with_parsed_payload
 from plantpulse.operators.sequence import with_next, with_previous
-from plantpulse.operators.windows import ceil_tick, shift, sliding_window_means as sliding_means, window_start
+from plantpulse.operators.windows import ceil_tick, shift, sliding_window_means as sliding_means, window_means, window_start
 from plantpulse.plans.monitoring import METRIC_READING, _readings, machine_alerts
+from plantpulse.plans.publish import send_alerts
+from plantpulse.schemas import METRICS
 from plantpulse.session import new_run_dir, use_utc
-from plantpulse.sinks.tables import write_json_snapshot
+from plantpulse.sinks.tables import stage, write_json_snapshot
 from plantpulse.sources.tables import read_messages, read_table
 
 MINUTE_MICROS = 60_000_000
@@ -210,53 +213,77 @@ def producer_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 3
 ARRIVAL_CHUNK_ROWS = 1_000_000
 
 
-def late_rows_report(spark: SparkSession, tables_dir: str, chunk_rows: int = ARRIVAL_CHUNK_ROWS) -> DataFrame:
-    """Per window, readings that arrived after a zero-delay watermark had already closed it.
+def _readings_by_arrival(spark: SparkSession, tables_dir: str, job: str, columns: tuple[str, ...], chunk_rows: int) -> DataFrame:
+    """Readings, each message once, with ``newest_before``: the newest publish time that arrived earlier.
 
     Arrival order is the table's row order: file path, then row index within
     the file (Parquet's ``_metadata.row_index``), so it does not depend on
-    how the scan is split.  The running maximum of earlier publish times is
-    computed inside chunks of ``chunk_rows`` consecutive rows and combined
-    with the maxima of all earlier chunks (a table with one row per chunk),
-    so no task sees more than one chunk.
+    how the scan is split.  Maxima run inside chunks of ``chunk_rows``
+    consecutive rows, then over the chunks of a range of the table, then over
+    the ranges, so no task sees more than one chunk or one range of chunks.
     """
     use_utc(spark)
-    table = read_table(spark, tables_dir, "sensor_messages")
-    m = table.select(
-        "message_id",
-        "value",
-        "publish_ts",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
-    parsed = with_parsed_payload(m)
-    acc = split_parsed(parsed, True, ["message_id", "publish_ts", "_file", "_row"])
-    # Each message at its first position; copies share publish_ts.
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    m = read_table(spark, tables_dir, "sensor_messages").select("message_id", "value", "publish_ts", *place)
+    acc = split_parsed(with_parsed_payload(m), True, ["message_id", "publish_ts", *columns, "_file", "_row"])
+    # Each message at its first position; copies share everything else.
     first = acc.groupBy("message_id").agg(
-        F.min(F.struct("_file", "_row")).alias("_pos"), F.first("publish_ts").alias("publish_ts")
+        F.min(F.struct("_file", "_row")).alias("_pos"), *[F.first(c).alias(c) for c in ("publish_ts", *columns)]
     )
-    first = first.select(
-        "message_id",
-        "publish_ts",
-        F.col("_pos._file").alias("_file"),
-        F.col("_pos._row").alias("_row"),
-        F.floor(F.col("_pos._row") / F.lit(chunk_rows)).alias("_chunk"),
+    first = first.select("publish_ts", *columns, "_pos.*", F.floor(F.col("_pos._row") / F.lit(chunk_rows)).alias("_chunk"))
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+
+    chunks = first.groupBy("_file", "_chunk").agg(F.max("publish_ts").alias("newest"))
+    chunks = chunks.repartitionByRange("_file", "_chunk").withColumn("range", F.spark_partition_id())
+    chunks = stage(chunks, f"{new_run_dir(spark, job)}/chunks")
+    # One row per range, which are as many as shuffle partitions.
+    ranges = chunks.groupBy("range").agg(F.max("newest").alias("newest"))
+    ranges = F.broadcast(ranges.select("range", F.max("newest").over(earlier(Window.orderBy("range"))).alias("before_range")))
+    in_range = F.max("newest").over(earlier(Window.partitionBy("range").orderBy("_file", "_chunk")))
+    carried = chunks.withColumn("in_range", in_range).join(ranges, "range")
+    carried = carried.select("_file", "_chunk", F.greatest("in_range", "before_range").alias("carried"))
+    in_chunk = F.max("publish_ts").over(earlier(Window.partitionBy("_file", "_chunk").orderBy("_row")))
+    joined = first.withColumn("in_chunk", in_chunk).join(carried, ["_file", "_chunk"])
+    return joined.select("publish_ts", *columns, F.greatest("in_chunk", "carried").alias("newest_before"))
+
+
+def _is_late(start: Column) -> Column:
+    """Whether the minute that begins at ``start`` was over by what had arrived before."""
+    return F.coalesce(F.col("newest_before") >= shift(start, 60), F.lit(False))
+
+
+def late_rows_report(spark: SparkSession, tables_dir: str, chunk_rows: int = ARRIVAL_CHUNK_ROWS) -> DataFrame:
+    """Per window, readings that arrived after a zero-delay watermark had already closed it."""
+    arrived = _readings_by_arrival(spark, tables_dir, "late_rows_report", (), chunk_rows)
+    late = arrived.withColumn("window_start", window_start(F.col("publish_ts"))).where(_is_late(F.col("window_start")))
+    delay = (F.unix_micros("newest_before") - F.unix_micros("publish_ts")) / F.lit(1_000_000.0)
+    return late.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_late"), F.max(delay).alias("max_delay_seconds"))
+
+
+def alert_restatement(
+    spark: SparkSession, tables_dir: str, topic_dir: str | None = None, chunk_rows: int = ARRIVAL_CHUNK_ROWS
+) -> DataFrame:
+    """Publish corrected alerts for the minutes whose colour changes once late readings count.
+
+    ``first_mean`` and ``first_status`` are those of the readings that came in
+    time, null if there were none.  A correction that the topic already holds
+    is not sent again.  Returns the corrections published.
+    """
+    arrived = _readings_by_arrival(spark, tables_dir, "alert_restatement", METRICS, chunk_rows)
+    in_time = ~_is_late(window_start(F.col("publish_ts")))
+    both = arrived.select("publish_ts", *METRICS, *[F.when(in_time, F.col(m)).alias(f"first_{m}") for m in METRICS])
+    means = window_means(both, metrics=(*METRICS, *[f"first_{m}" for m in METRICS]))
+    rated = rate_means(means.withColumn("first", F.startswith("metric", F.lit("first_"))).withColumn("metric", F.regexp_replace("metric", "^first_", "")))
+    now, then = F.struct("mean", "status", "notification"), F.struct(F.col("mean").alias("first_mean"), F.col("status").alias("first_status"))
+    pairs = rated.groupBy("window_start", "window_end", "metric").agg(
+        F.max(F.when(~F.col("first"), now)).alias("now"), F.max(F.when(F.col("first"), then)).alias("then")
     )
-    w = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    within = first.withColumn("_prior_in", F.max("publish_ts").over(w))
-    chunk_max = first.groupBy("_file", "_chunk").agg(F.max("publish_ts").alias("_cmax"))
-    wc = Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per chunk of input rows: bounded by the input size over
-    # chunk_rows, a small table.
-    carry = F.broadcast(chunk_max.select("_file", "_chunk", F.max("_cmax").over(wc).alias("_prior_chunks")))
-    j = within.join(carry, ["_file", "_chunk"], "left")
-    j = j.withColumn("_prior", F.greatest(F.col("_prior_in"), F.col("_prior_chunks")))
-    j = j.withColumn("window_start", window_start(F.col("publish_ts")))
-    late = j.where(F.col("_prior") >= shift(F.col("window_start"), 60))
-    delay = (F.unix_micros("_prior") - F.unix_micros("publish_ts")) / F.lit(1_000_000.0)
-    return late.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("n_late"), F.max(delay).alias("max_delay_seconds")
+    changed = pairs.where(~F.col("now.status").eqNullSafe(F.col("then.first_status"))).select(
+        "window_start", "window_end", "metric", "now.*", "then.*"
     )
+    run = new_run_dir(spark, "alert_restatement")
+    sent = send_alerts(changed, topic_dir or f"{run}/topic", f"{run}/published", F.col("status"))
+    return sent.select(*ALERT_COLUMNS, "first_mean", "first_status")
 
 
 def sliding_window_means(spark: SparkSession, tables_dir: str) -> DataFrame:
