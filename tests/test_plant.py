@@ -174,3 +174,24 @@ def test_csv_files_on_disk_read_like_table_rows(spark, tmp_path):
 
     assert sorted(map(key, (r.asDict() for r in got)), key=repr) == sorted(map(key, exp), key=repr)
     assert {r.path.rsplit("/", 1)[-1] for r in got} == {"a.csv", "b.csv"}
+
+
+def test_export_lines_as_readings_with_either_clock(spark, built_dir):
+    import datetime as dt
+
+    lines = plant.plant_history_load(spark, built_dir).collect()
+    metrics = lambda r: (r.motor_power, r.pressure, r.temperature)
+    source = plant.readings_source_time(spark, built_dir).collect()
+    assert sorted(map(repr, ((r.time, *metrics(r)) for r in source))) == sorted(map(repr, ((r.time, *metrics(r)) for r in lines)))
+    ingest = plant.readings_ingest_time(spark, built_dir).collect()
+    assert sorted(map(repr, map(metrics, ingest))) == sorted(map(repr, map(metrics, lines)))
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert all(abs(now - dt.datetime.fromisoformat(r.time)) < dt.timedelta(minutes=5) for r in ingest)
+    for rows in (source, ingest):
+        assert len({r.id for r in rows}) == len(rows) > 0
+
+
+def test_empty_export_is_reported(spark, tmp_path):
+    spark.createDataFrame([("empty.csv", "")], "path string, body string").write.parquet(f"{tmp_path}/plant_files.parquet")
+    (row,) = plant.plant_csv_validation(spark, str(tmp_path)).collect()
+    assert (row.path, row.n_data_lines, row.n_header_repeats, row.n_repeated_minutes) == ("empty.csv", 0, 0, 0)
