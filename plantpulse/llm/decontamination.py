@@ -1,16 +1,21 @@
 """Find benchmark items in training documents, copied, edited or paraphrased.
 
-The rarest word n-grams of an item serve as seeds.  Where a document holds a
-seed, Smith-Waterman alignment compares the words around it with the item.
+Smith-Waterman alignment compares an item with the words around its seeds in a
+document.  Seeds are pairs of neighbouring words.  An alignment that scores n
+has at least n - 1 pairs intact, since each change or gap costs a point and
+parts at most one run of equal words.  So of an item's pairs the n - 2 most
+frequent ones can be left out, and every leak still holds a seed.
+
 The benchmark is the small side: it is sent to the executors in blocks of
 bounded size, so documents are read where they lie and never shuffled.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Callable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +27,16 @@ from plantpulse.session import broadcast_if_small, new_run_dir
 from plantpulse.sinks.tables import stage
 from plantpulse.sources.tables import read_table
 
-SEED_WORDS = 3
-#: Of so many neighbouring n-grams of an item the rarest is a seed, so any
-#: SEED_WORDS + SEED_WINDOW - 1 copied words in a row hold one.
-SEED_WINDOW = 4
+SEED_WORDS = 2
 #: Points of the alignment for an equal word, a changed word and a missing or added one.
 EQUAL, CHANGED, GAP = 1, -1, -1
 #: An item is leaked if its alignment reaches this share of a perfect one.
 LEAK = 0.5
+#: Fewest points of a leak.  Three common words in a row are no sign of a longer
+#: item, so that few points count only near its rarest pair or a fourth of its words.
+FEWEST = 3
+#: Places of seeds in items, and cells of alignments, that are worked on at once.
+PLACES, CELLS = 1 << 20, 1 << 18
 #: Benchmark items that one pass over the documents looks for.
 BLOCK_ITEMS = 20_000
 
@@ -52,6 +59,47 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def best_scores(items: list[np.ndarray], stretches: list[np.ndarray]) -> np.ndarray:
+    """Score of the best local alignment of each item with its stretch of words."""
+    width = np.array([len(x) for x in stretches], np.int64)
+    out, order, i = np.zeros(len(items), np.int64), np.argsort(-width, kind="stable"), 0
+    while i < len(order):
+        own = order[i : i + max(1, CELLS // int(width[order[i]] + 1))]
+        i += len(own)
+        # The fillers 0 and 1 equal no word and each other neither, so they add no points.
+        words = np.zeros((len(own), width[own[0]]), np.uint64)
+        item = np.ones((max(len(items[k]) for k in own), len(own), 1), np.uint64)
+        for r, k in enumerate(own):
+            words[r, : width[k]] = stretches[k]
+            item[: len(items[k]), r, 0] = items[k]
+        steps = np.arange(words.shape[1] + 1, dtype=np.int32) * -GAP
+        row = np.zeros((len(own), words.shape[1] + 1), np.int32)
+        best = np.zeros(len(own), np.int32)
+        for w in item:
+            diagonal = row[:, :-1] + np.where(words == w, np.int32(EQUAL), np.int32(CHANGED))
+            row = np.maximum(row + GAP, 0)
+            np.maximum(row[:, 1:], diagonal, out=row[:, 1:])
+            row = np.maximum.accumulate(row + steps, axis=1) - steps
+            np.maximum(best, row.max(axis=1), out=best)
+        out[own] = best
+    return out
+
+
+def fewest_points(size: int, leak: float) -> int:
+    """Points from which on an item of ``size`` words is leaked."""
+    points = math.ceil(leak * size)
+    return max(points - ((points - 1) / size >= leak), min(size, FEWEST))
+
+
+class Seeds(NamedTuple):
+    """Places of seeds in items, in the order of their hashes."""
+
+    gram: np.ndarray
+    item: np.ndarray
+    place: np.ndarray
+    rarest: np.ndarray  #: whether no pair of the item that occurs is rarer
+
+
 class Items:
     """A block of benchmark items with their n-grams."""
 
@@ -64,16 +112,20 @@ class Items:
         at, self.gram = shingles(words, SEED_WORDS)
         self.item, self.place = words.row[at], at - bounds[words.row[at]]
 
-    def seeds(self, frequency: dict[int, int]) -> dict[int, list[tuple[int, int]]]:
-        """Seeds of all items: n-gram to the items and places where it stands."""
-        found: dict[int, set[tuple[int, int]]] = defaultdict(set)
-        rank = [(frequency.get(int(g), 0), int(g)) for g in self.gram]
-        bounds = np.searchsorted(self.item, np.arange(len(self.ids) + 1))
-        for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-            for i in range(a, max(b - SEED_WINDOW, a) + 1 if b > a else a):
-                _, j = min((rank[j], j) for j in range(i, min(i + SEED_WINDOW, b)))
-                found[int(self.gram[j])].add((k, int(self.place[j])))
-        return {g: sorted(x) for g, x in found.items()}
+    def seeds(self, frequency: dict[int, int], leak: float) -> Seeds:
+        """The rarest n-grams of each item, as many as it takes for every leak to hold one."""
+        often = np.array([frequency.get(g, 0) for g in self.gram.tolist()], np.int64)
+        order = np.lexsort((self.gram, often, self.item))
+        size = np.array([len(w) for w in self.words], np.int64)
+        most = np.array([n - fewest_points(n, leak) + 1 if n else 0 for n in size.tolist()], np.int64)
+        item = self.item[order]
+        order = order[np.arange(len(order)) - np.searchsorted(item, item) < most[item]]
+        order = order[np.argsort(self.gram[order], kind="stable")]
+        order = order[often[order] > 0]
+        item, often = self.item[order], often[order]
+        least = np.full(len(size), np.iinfo(np.int64).max)
+        np.minimum.at(least, item, often)
+        return Seeds(self.gram[order], item, self.place[order], often == least[item])
 
 
 def _hits(text: pa.Array, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray, Words, np.ndarray, np.ndarray]]:
@@ -101,42 +153,64 @@ def _count(grams: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
-def _search(items: Items, seeds: dict[int, list[tuple[int, int]]], leak: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    grams = np.array(sorted(seeds), dtype=np.uint64)
-
-    def compare(words: Words, row: int, k: int, starts: list[int]) -> tuple[float, int, int]:
-        """Best alignment of item ``k`` near the places where seeds say that it starts."""
-        item, best = items.words[k], (0.0, 0, 0)
-        first, last = np.searchsorted(words.row, [row, row + 1])
-        slack = len(item) // 2 + 2
-        done = -1
-        for s in sorted(starts):
-            low, high = max(first, s - slack), min(last, s + len(item) + slack)
-            if high <= done:
-                continue
-            # Neighbouring places share a window, so a long copy is aligned as one.
-            high = min(last, high + slack)
-            done = high - slack
-            score, end = align(item, words.hash[low:high])
-            share = score / (EQUAL * len(item))
-            if share > best[0]:
-                _, back = align(item[::-1], words.hash[low : low + end][::-1])
-                best = share, low + end - back, low + end
-        return best
+def _pieces(row: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of hits with about PLACES places in items; a document is parted only if it has more alone."""
+    total, i = np.concatenate([[0], np.cumsum(places)]), 0
+    while i < len(row):
+        j = max(i + 1, int(np.searchsorted(total, total[i] + PLACES, side="right")) - 1)
+        if j < len(row):
+            begin = int(np.searchsorted(row, row[j]))
+            j = begin if begin > i else j
+        yield i, j
+        i = j
+
+
+def _search(items: Items, seeds: Seeds, leak: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    grams = np.unique(seeds.gram)
+    size = np.array([len(w) for w in items.words], np.int64)
+    fewest = np.array([fewest_points(n, leak) if n else 1 for n in size.tolist()], np.int64)
+
+    def leaks(words: Words, at: np.ndarray, h: np.ndarray) -> dict[tuple[int, int], tuple[float, int, int]]:
+        """Similarity, first word and end of the best passage for each document and item."""
+        found: dict[tuple[int, int], tuple[float, int, int]] = {}
+        begin, end = np.searchsorted(seeds.gram, h), np.searchsorted(seeds.gram, h, side="right")
+        for i, j in _pieces(words.row[at], end - begin):
+            n = (end - begin)[i:j]
+            seed = np.arange(n.sum()) + np.repeat(begin[i:j] - np.cumsum(n) + n, n)
+            p, k = np.repeat(at[i:j], n), seeds.item[seed]
+            row, start = words.row[p], p - seeds.place[seed]
+            order = np.lexsort((start, k, row))
+            row, k, start, rarest = row[order], k[order], start[order], seeds.rarest[seed[order]]
+            # A leak has no more added words than points to lose.  Overlapping stretches are aligned as one.
+            slack = size[k] - fewest[k]
+            low = np.maximum(start - slack, np.searchsorted(words.row, row))
+            high = np.minimum(start + size[k] + slack, np.searchsorted(words.row, row, side="right"))
+            new = np.ones(len(row), bool)
+            new[1:] = (row[1:] != row[:-1]) | (k[1:] != k[:-1]) | (low[1:] > high[:-1])
+            first = np.flatnonzero(new)
+            row, k, low, high = row[first], k[first], low[first], high[np.append(first[1:], len(new)) - 1]
+            common = (size[k] > FEWEST) & ~np.logical_or.reduceat(rarest, first)
+            for c in range(0, len(row), CELLS >> 4):
+                part = slice(c, c + (CELLS >> 4))
+                score = best_scores([items.words[x] for x in k[part]], [words.hash[a:b] for a, b in zip(low[part], high[part])])
+                for x in (c + np.flatnonzero(score >= fewest[k[part]])).tolist():
+                    item, a = items.words[k[x]], int(low[x])
+                    if common[x] and score[x - c] == FEWEST and np.isin(item, words.hash[a : high[x]]).sum() <= FEWEST:
+                        continue
+                    points, last = align(item, words.hash[a : high[x]])
+                    share, key = points / (EQUAL * len(item)), (int(row[x]), int(k[x]))
+                    if share > found.get(key, (0.0,))[0]:
+                        _, back = align(item[::-1], words.hash[a : a + last][::-1])
+                        found[key] = share, a + last - back, a + last
+        return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             ids, out = b.column("doc_id"), []
             for base, data, words, at, h in _hits(b.column("text"), grams):
-                places = defaultdict(list)
-                for p, gram in zip(at.tolist(), h.tolist()):
-                    for k, q in seeds[gram]:
-                        places[int(words.row[p]), k].append(p - q)
-                for (row, k), starts in places.items():
-                    share, first, end = compare(words, row, k, starts)
-                    if share >= leak:
-                        passage = data[words.start[first] : words.end[end - 1]].tobytes().decode(errors="replace")
-                        out.append((ids[base + row].as_py(), items.ids[k], share, passage))
+                for (row, k), (share, first, end) in leaks(words, at, h).items():
+                    passage = data[words.start[first] : words.end[end - 1]].tobytes().decode(errors="replace")
+                    out.append((ids[base + row].as_py(), items.ids[k], share, passage))
             columns = list(zip(*out)) or [[], [], [], []]
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "item_id", "similarity", "passage"])
@@ -150,8 +224,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: float = LEAK) -> Dat
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``.  Returns ``doc_id``, ``item_id``, ``similarity`` (1 for an exact
     copy) and the best matching ``passage``.  Case and punctuation do not
-    count.  Null texts match nothing, nor do items of fewer than SEED_WORDS
-    words.  Repeated rows give repeated pairs.
+    count.  Every pair with a similarity of at least ``leak`` is found, however
+    the changes are spread, but for matches of fewer than FEWEST words or of so
+    many common ones.  Null texts match nothing, nor do items of fewer than
+    SEED_WORDS words.  Repeated rows give repeated pairs.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
@@ -163,7 +239,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: float = LEAK) -> Dat
         counts = docs.select("text").mapInArrow(_count(np.unique(part.gram)), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
         # One row at most per n-gram of the block.
         frequency = {r["gram"] % (1 << 64): r["n"] for r in counts.collect()}
-        found.append(docs.mapInArrow(_search(part, part.seeds(frequency), leak), SCHEMA))
+        found.append(docs.mapInArrow(_search(part, part.seeds(frequency, leak), leak), SCHEMA))
     return reduce(DataFrame.unionByName, found)
 
 

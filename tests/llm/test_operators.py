@@ -121,6 +121,33 @@ def test_benchmark_items_are_found_whole_edited_and_recased(spark):
     assert exact["similarity"] == 1 and exact["passage"] == items[0][1].strip()
 
 
+def test_items_are_found_however_their_changes_are_spread(spark):
+    items = [(k, prose(n, 400 + k)) for k, n in enumerate([5, 8, 9, 15, 15, 20, 20, 30, 40])]
+    texts = [t for _, t in items[3:]]  # exact copies, which make the unchanged words more frequent
+    texts += [edited(t, every) for _, t in items for every in (3, 4, 5, 6)]
+    texts += [re.sub(r"(\S+\s+\S+)\s", r"\1 added ", t) for _, t in items]  # a word after every second one
+    rows = [(d, prose(30, 500 + d) + " " + t + " " + prose(30, 600 + d)) for d, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = {}
+    for k, item in items:
+        for d, text in rows:
+            numbers = {w: n for n, w in enumerate({*words_of(item), *words_of(text)})}
+            own, words = (np.array([numbers[w] for w in words_of(t)]) for t in (item, text))
+            share = decontamination.align(own, words)[0] / len(own)
+            if share >= decontamination.LEAK:
+                expected[d, k] = share
+    assert len(expected) > 35 and {(r["doc_id"], r["item_id"]): r["similarity"] for r in found} == expected
+
+
+def test_common_words_are_no_sign_of_a_short_item(spark):
+    items = [(0, "what is the capital of france")]
+    texts = ["so what is the matter here"] * 5 + ["and what is the capital of spain", "paris is the capital of france"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == {5, 6}
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = [(i, prose(20 + i % 50, i), f"s{i % 4}" if i % 9 else None) for i in range(800)]
     corpus = spark.createDataFrame(rows, "doc_id long, text string, source string")
