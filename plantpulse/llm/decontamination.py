@@ -106,10 +106,14 @@ class Items:
     def __init__(self, ids: list[int], texts: list[str]):
         self.ids = ids
         data, offsets = text_buffer(pa.array(texts, pa.string()))
-        words = find_words(data, offsets, PUNCTUATION, lower=True)
+        words = find_words(data, offsets, PUNCTUATION, lower=True, unspaced=True)
         bounds = np.searchsorted(words.row, np.arange(len(ids) + 1))
         self.words = [words.hash[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        at, self.gram = shingles(words, SEED_WORDS)
+        alone = bounds[:-1][np.diff(bounds) == 1]
+        #: Lengths of the n-grams; an item of one word is its own.
+        self.lengths = [SEED_WORDS, 1] if len(alone) else [SEED_WORDS]
+        at, gram = zip(shingles(words, SEED_WORDS), shingles(words, 1, alone))
+        at, self.gram = np.concatenate(at), np.concatenate(gram)
         self.item, self.place = words.row[at], at - bounds[words.row[at]]
 
     def seeds(self, frequency: dict[int, int], leak: float) -> Seeds:
@@ -128,7 +132,7 @@ class Items:
         return Seeds(self.gram[order], item, self.place[order], often == least[item])
 
 
-def _hits(text: pa.Array, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray, Words, np.ndarray, np.ndarray]]:
+def _hits(text: pa.Array, grams: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray, Words, np.ndarray, np.ndarray]]:
     """For each group of texts: first row, bytes, words, and the places and values of known n-grams."""
     data, offsets = text_buffer(text)
     mask = np.uint64((1 << 20) - 1)
@@ -136,17 +140,22 @@ def _hits(text: pa.Array, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray,
     bits[grams & mask] = True
     for i, j in groups_of(offsets, 2 << 20):
         own = data[offsets[i] : offsets[j]]
-        words = find_words(own, offsets[i : j + 1] - offsets[i], PUNCTUATION, lower=True)
-        at, h = shingles(words, SEED_WORDS)
-        maybe = np.flatnonzero(bits[h & mask])
-        maybe = maybe[np.isin(h[maybe], grams)]
-        yield i, own, words, at[maybe], h[maybe]
-
-
-def _count(grams: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        words = find_words(own, offsets[i : j + 1] - offsets[i], PUNCTUATION, lower=True, unspaced=True)
+        found = []
+        for n in lengths:
+            at, h = shingles(words, n)
+            maybe = np.flatnonzero(bits[h & mask])
+            maybe = maybe[np.isin(h[maybe], grams)]
+            found.append((at[maybe], h[maybe]))
+        at, h = map(np.concatenate, zip(*found))
+        order = np.argsort(at, kind="stable")
+        yield i, own, words, at[order], h[order]
+
+
+def _count(grams: np.ndarray, lengths: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [h for *_, h in _hits(b.column("text"), grams)]
+            found = [h for *_, h in _hits(b.column("text"), grams, lengths)]
             gram, n = np.unique(np.concatenate([grams[:0], *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
 
@@ -207,7 +216,7 @@ def _search(items: Items, seeds: Seeds, leak: float) -> Callable[[Iterator[pa.Re
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             ids, out = b.column("doc_id"), []
-            for base, data, words, at, h in _hits(b.column("text"), grams):
+            for base, data, words, at, h in _hits(b.column("text"), grams, items.lengths):
                 for (row, k), (share, first, end) in leaks(words, at, h).items():
                     passage = data[words.start[first] : words.end[end - 1]].tobytes().decode(errors="replace")
                     out.append((ids[base + row].as_py(), items.ids[k], share, passage))
@@ -226,8 +235,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: float = LEAK) -> Dat
     copy) and the best matching ``passage``.  Case and punctuation do not
     count.  Every pair with a similarity of at least ``leak`` is found, however
     the changes are spread, but for matches of fewer than FEWEST words or of so
-    many common ones.  Null texts match nothing, nor do items of fewer than
-    SEED_WORDS words.  Repeated rows give repeated pairs.
+    many common ones; items of up to FEWEST words are found only whole.  Each
+    character counts as a word in scripts without spaces.  Null texts and
+    texts without words match nothing.  Repeated rows give repeated pairs.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
@@ -236,7 +246,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: float = LEAK) -> Dat
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         part = Items([r["item_id"] for r in own], [r["text"] for r in own])
-        counts = docs.select("text").mapInArrow(_count(np.unique(part.gram)), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+        counts = docs.select("text").mapInArrow(_count(np.unique(part.gram), part.lengths), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
         # One row at most per n-gram of the block.
         frequency = {r["gram"] % (1 << 64): r["n"] for r in counts.collect()}
         found.append(docs.mapInArrow(_search(part, part.seeds(frequency, leak), leak), SCHEMA))

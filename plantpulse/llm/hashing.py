@@ -12,6 +12,7 @@ strings among a billion share a hash with a probability of about 3 in 100.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -29,6 +30,14 @@ _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Everything but ASCII letters, digits and bytes of non-ASCII characters ends a word.
 PUNCTUATION = ~np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
+#: Code points below 65536 of scripts that put no spaces between words: Thai, Lao,
+#: Tibetan, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = np.zeros(1 << 16, bool)
+for _a, _b in [(0x0E00, 0x1000), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3005, 0x3008), (0x3040, 0x3100), (0x31F0, 0x3200), (0x3400, 0x4DC0), (0x4E00, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0)]:
+    UNSPACED[_a:_b] = True
+#: Their punctuation and spaces.
+UNSPACED_MARKS = np.zeros(1 << 16, bool)
+UNSPACED_MARKS[[c for a, b in [(0x3000, 0x3100), (0xFF00, 0xFFF0)] for c in range(a, b) if unicodedata.category(chr(c))[0] in "PSZ"]] = True
 #: A-Z mapped to a-z, all other bytes kept.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
@@ -114,17 +123,36 @@ class Words(NamedTuple):
     hash: np.ndarray  #: 64-bit hash of the word's bytes
 
 
+def _split_unspaced(data: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Bytes where a character of an unspaced script begins or has just ended; takes their punctuation out of ``inside``."""
+    edge = np.zeros(len(data) + 4, bool)
+    lead = np.flatnonzero(data >= 0xE0)
+    lead = lead[lead + 2 < len(data)]
+    a, b, c = (data[lead + k].astype(np.int64) for k in range(3))
+    code = np.where(a < 0xF0, (a & 15) << 12 | (b & 63) << 6 | c & 63, 0)
+    for own, size in ((lead[UNSPACED[code]], 3), (lead[(a == 0xF0) & (b >= 0xA0)], 4)):  # rarer Chinese characters have four bytes
+        edge[own] = edge[own + size] = True
+    marks = lead[UNSPACED_MARKS[code]]
+    for k in range(3):
+        inside[marks + k] = False
+    return edge[: len(data)]
+
+
 def find_words(
-    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE, lower: bool = False
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE, lower: bool = False, unspaced: bool = False
 ) -> Words:
-    """Maximal runs of bytes that are no separators; no run crosses documents."""
+    """Maximal runs of bytes that are no separators; no run crosses documents.
+
+    With ``unspaced``, each character of a script without spaces is a word.
+    """
     inside = ~separators[data]
+    edge = _split_unspaced(data, inside) if unspaced else np.zeros(len(data), bool)
     filled = np.flatnonzero(offsets[1:] > offsets[:-1])
     first = inside.copy()
-    first[1:] &= ~inside[:-1]
+    first[1:] &= ~inside[:-1] | edge[1:]
     first[offsets[filled]] = inside[offsets[filled]]
     last = inside.copy()
-    last[:-1] &= ~inside[1:]
+    last[:-1] &= ~inside[1:] | edge[1:]
     last[offsets[filled + 1] - 1] = inside[offsets[filled + 1] - 1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     row = np.searchsorted(offsets, start, side="right") - 1

@@ -140,6 +140,16 @@ def test_items_are_found_however_their_changes_are_spread(spark):
     assert len(expected) > 35 and {(r["doc_id"], r["item_id"]): r["similarity"] for r in found} == expected
 
 
+def test_items_of_few_words_or_without_spaces_are_found(spark):
+    items = ["中国最长的河流是哪一条？", "日本で一番高い山は何ですか", "แม่น้ำที่ยาวที่สุดในโลก", "Zugspitze", "golden ratio", "𠀀𠀁𠀂𠀃"]
+    texts = [f"前文，{items[0]}后文", f"次の問い：{items[1]}。", f"ถาม{items[2]}ตอบ", "the ZUGSPITZE, again", "a golden-ratio", "x𠀀𠀁𠀂𠀃y"]
+    texts += ["中国最大的河流是哪一条", "golden the ratio", "Zugspitzen"]
+    table = lambda rows, name: spark.createDataFrame(list(enumerate(rows)), f"{name} long, text string")
+    found = {(r["doc_id"], r["item_id"]): r for r in decontamination.find_leaks(table(texts, "doc_id"), table(items, "item_id")).collect()}
+    assert set(found) == {*((k, k) for k in range(6)), (6, 0)}
+    assert all(found[k, k]["similarity"] == 1 for k in range(6)) and found[1, 1]["passage"] == items[1]
+
+
 def test_common_words_are_no_sign_of_a_short_item(spark):
     items = [(0, "what is the capital of france")]
     texts = ["so what is the matter here"] * 5 + ["and what is the capital of spain", "paris is the capital of france"]
