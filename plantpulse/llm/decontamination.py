@@ -37,10 +37,11 @@ LEAK = 0.5
 FEWEST = 3
 #: Places of seeds in items, and cells of alignments, that are worked on at once.
 PLACES, CELLS = 1 << 20, 1 << 18
-#: Benchmark items that one pass over the documents looks for.
-BLOCK_ITEMS = 20_000
+#: Bytes of distinct item texts that one pass over the documents looks for, and
+#: parts by hash of such an amount, of which blocks are made up.
+BLOCK_BYTES, PARTS = 4 << 20, 64
 
-SCHEMA = "doc_id long, item_id long, similarity double, passage string"
+SCHEMA = "doc_id long, key long, similarity double, passage string"
 
 
 def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
@@ -103,11 +104,11 @@ class Seeds(NamedTuple):
 class Items:
     """A block of benchmark items with their n-grams."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
-        self.ids = ids
+    def __init__(self, keys: list[int], texts: list[str]):
+        self.keys = keys
         data, offsets = text_buffer(pa.array(texts, pa.string()))
         words = find_words(data, offsets, PUNCTUATION, lower=True, unspaced=True)
-        bounds = np.searchsorted(words.row, np.arange(len(ids) + 1))
+        bounds = np.searchsorted(words.row, np.arange(len(keys) + 1))
         self.words = [words.hash[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         alone = bounds[:-1][np.diff(bounds) == 1]
         #: Lengths of the n-grams; an item of one word is its own.
@@ -219,14 +220,28 @@ def _search(items: Items, seeds: Seeds, leak: float) -> Callable[[Iterator[pa.Re
             for base, data, words, at, h in _hits(b.column("text"), grams, items.lengths):
                 for (row, k), (share, first, end) in leaks(words, at, h).items():
                     passage = data[words.start[first] : words.end[end - 1]].tobytes().decode(errors="replace")
-                    out.append((ids[base + row].as_py(), items.ids[k], share, passage))
+                    out.append((ids[base + row].as_py(), items.keys[k], share, passage))
             columns = list(zip(*out)) or [[], [], [], []]
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "item_id", "similarity", "passage"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "key", "similarity", "passage"])
 
     return run
 
 
+def _blocks(texts: DataFrame) -> Iterator[DataFrame]:
+    """``texts`` (``key``, ``text``) in blocks of at most BLOCK_BYTES, or of one part if that is larger."""
+    size = F.octet_length("text")
+    parts = PARTS * (1 + (texts.agg(F.sum(size)).first()[0] or 0) // BLOCK_BYTES)
+    texts = texts.withColumn("part", F.pmod("key", F.lit(parts)))
+    begin = total = 0
+    for r in texts.groupBy("part").agg(F.sum(size).alias("bytes")).orderBy("part").collect():
+        if total and total + r["bytes"] > BLOCK_BYTES:
+            yield texts.where(F.col("part").between(begin, r["part"] - 1))
+            begin, total = r["part"], 0
+        total += r["bytes"]
+    yield texts.where(F.col("part") >= begin)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: float = LEAK) -> DataFrame:
     """Pairs of documents and the benchmark items that they hold.
 
@@ -240,17 +255,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: float = LEAK) -> Dat
     texts without words match nothing.  Repeated rows give repeated pairs.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    blocks = -(-items.count() // BLOCK_ITEMS) or 1
+    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text", F.xxhash64("text").alias("key"))
     found = []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        part = Items([r["item_id"] for r in own], [r["text"] for r in own])
+    for block in _blocks(items.select("key", "text").distinct()):
+        own = block.orderBy("key", "text").collect()
+        part = Items([r["key"] for r in own], [r["text"] for r in own])
         counts = docs.select("text").mapInArrow(_count(np.unique(part.gram), part.lengths), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
         # One row at most per n-gram of the block.
         frequency = {r["gram"] % (1 << 64): r["n"] for r in counts.collect()}
         found.append(docs.mapInArrow(_search(part, part.seeds(frequency, leak), leak), SCHEMA))
-    return reduce(DataFrame.unionByName, found)
+    ids = broadcast_if_small(items.select("key", "item_id"))
+    return reduce(DataFrame.unionByName, found).join(ids, "key").select("doc_id", "item_id", "similarity", "passage")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -150,6 +150,23 @@ def test_items_of_few_words_or_without_spaces_are_found(spark):
     assert all(found[k, k]["similarity"] == 1 for k in range(6)) and found[1, 1]["passage"] == items[1]
 
 
+def test_blocks_of_items_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 3000)
+    sizes, init = [], decontamination.Items.__init__
+
+    def noted(self, keys, texts):
+        sizes.append(sum(map(len, texts)))
+        init(self, keys, texts)
+
+    monkeypatch.setattr(decontamination.Items, "__init__", noted)
+    texts = [prose(n, 700 + n) for n in range(20, 50)]
+    items = [(k, texts[k % 30 if k < 60 else 0]) for k in range(300)]  # one text stands 242 times
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == sorted((texts.index(t), k) for k, t in items)
+    assert sum(sizes) == sum(map(len, texts)) and max(sizes) <= 3000 and len(sizes) > 1
+
+
 def test_common_words_are_no_sign_of_a_short_item(spark):
     items = [(0, "what is the capital of france")]
     texts = ["so what is the matter here"] * 5 + ["and what is the capital of spain", "paris is the capital of france"]
