@@ -19,8 +19,9 @@ from plantpulse.llm.hashing import find_words, groups_of, mix, shingles, stretch
 from plantpulse.sources.tables import read_table
 
 #: Largest share of word characters inside repeated windows, by words per window.
-#: A boilerplate line that a short text repeats once stays below these.
-WINDOW_LIMITS = {5: 0.30, 6: 0.28, 7: 0.26, 8: 0.24, 9: 0.22, 10: 0.20}
+#: These are the commonly published limits.  A line that its text repeats just
+#: once is left out, since boilerplate does so; LINE_LIMIT bounds such lines.
+WINDOW_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 #: Largest share of characters inside repeated lines.
 LINE_LIMIT = 0.30
 #: Fewest words of a text.
@@ -67,15 +68,6 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     marks = np.concatenate([[0], np.cumsum(SYMBOLS[data])])
     out["n_symbols"] = marks[offsets[1:]] - marks[offsets[:-1]]
 
-    at, h = shingles(words, 3)
-    at = at[_repeated(words.row[at], h)[0]]
-    out["n_repeat_words"] = total(words.row, _covered(at, 3, len(chars)))
-    for n in WINDOW_LIMITS:  # a longer window repeats only where the shorter one at its place does
-        at, h = shingles(words, n, at)
-        twins, later = _repeated(words.row[at], h)
-        at = at[twins]
-        out[f"dup_{n}gram_share"] = total(words.row, chars * _covered(at[later], n, len(chars))) / np.maximum(out["word_chars"], 1)
-
     # A line begins with its text or after a line feed, and counts if it holds a word.
     feeds = np.flatnonzero(data == 10)
     start = np.unique(np.concatenate([offsets[:-1], feeds + 1]))
@@ -85,13 +77,30 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     end = np.minimum(feed, offsets[row + 1])
     full = np.searchsorted(words.start, end) > np.searchsorted(words.start, start)
     start, end, row = start[full], end[full], row[full]
-    twins, again = _repeated(row, stretch_hashes(data, start, end))
+    h = stretch_hashes(data, start, end)
+    twins, again = _repeated(row, h)
     later = np.zeros(len(row), bool)
     later[twins] = again
     length = points[end] - points[start]
     out["n_dup_lines"] = total(row, later)
     out["dup_line_chars"] = total(row, length * later)
     out["dup_line_share"] = out["dup_line_chars"] / np.maximum(total(row, length), 1)
+
+    _, group, times = np.unique(np.stack([row[twins].astype(np.uint64), h[twins]]), axis=1, return_inverse=True, return_counts=True)
+    once = twins[again & (times[group.ravel()] == 2)]
+    edge = np.zeros(len(chars) + 1, np.int64)
+    np.add.at(edge, np.searchsorted(words.start, start[once]), 1)
+    np.add.at(edge, np.searchsorted(words.start, end[once]), -1)
+    counted = chars * (np.cumsum(edge[:-1]) == 0)
+
+    at, h = shingles(words, 3)
+    at = at[_repeated(words.row[at], h)[0]]
+    out["n_repeat_words"] = total(words.row, _covered(at, 3, len(chars)))
+    for n in WINDOW_LIMITS:  # a longer window repeats only where the shorter one at its place does
+        at, h = shingles(words, n, at)
+        twins, later = _repeated(words.row[at], h)
+        at = at[twins]
+        out[f"dup_{n}gram_share"] = total(words.row, counted * _covered(at[later], n, len(chars))) / np.maximum(out["word_chars"], 1)
     return out
 
 

@@ -66,6 +66,21 @@ def test_quality_counts_match_a_plain_count(docs, texts):
     assert repetition.drop_repetitive(docs).columns == docs.columns
 
 
+def test_repeated_windows_count_in_long_texts_but_not_a_line_repeated_once(spark):
+    passage, line = " ".join(prose(150, 800).split()), " ".join(prose(15, 801).split())
+    flat = lambda n, seed: " ".join(prose(n, seed).split())
+    texts = [
+        f"{flat(400, 802)} {passage} {flat(300, 803)} {passage} {flat(100, 804)}",  # 14 % in repeated windows
+        f"{line}\n{flat(70, 805)}\n{line}",
+        f"{passage}\n{flat(700, 806)}\n{passage}",
+        f"{passage}\n{flat(900, 807)}\n{passage}\n{flat(90, 808)}\n{passage}",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["quality"] for r in repetition.with_quality(docs).collect()}
+    assert [got[k]["kept"] for k in range(4)] == [False, True, True, False]
+    assert 0.1 < got[0]["dup_10gram_share"] < 0.2 and got[1]["dup_10gram_share"] == 0
+
+
 def test_near_duplicate_groups_match_all_pairs(docs, texts):
     sets = []
     for text in texts:
