@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from plantpulse.sources.tables import read_table
 
 #: Marks the beginning of a word in the vocabulary.
 MARK = "▁"
+#: A space with the further spaces and the word after it.
+UNIT = re.compile(" ( *[^ ]*)")
 #: A character outside the vocabulary scores so much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Distinct words whose counts a worker remembers, and the longest of them.
@@ -99,14 +102,18 @@ class Counter:
         return count[size]
 
     def text(self, text: str | None) -> int:
-        """Tokens of a text; every space begins a word, and so does the text itself."""
+        """Tokens of a text; every run of spaces begins a word, and so does the text itself.
+
+        A run stays with its word, since the vocabulary may have pieces of several spaces.
+        """
         if not text:
             return 0
         known, total = self._known, 0
-        for part in (text[1:] if text[0] == " " else text).split(" "):
+        text = text if text[0] == " " else " " + text
+        for part in UNIT.findall(text) if "  " in text else text[1:].split(" "):
             n = known.get(part)
             if n is None:
-                n = self.word(MARK + part)
+                n = self.word(MARK + part.replace(" ", MARK))
                 if len(part) <= CACHE_LENGTH:
                     if len(known) >= CACHE_WORDS:
                         known.clear()

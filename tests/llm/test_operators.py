@@ -260,12 +260,12 @@ def test_token_counts_equal_those_of_the_tokenizer():
     if not os.path.exists(path):
         pytest.skip("TOKENIZER_DIR is not set")
     full = token_counts.load_vocabulary(path)
-    tied = token_counts.Vocabulary(tuple((p, -1.0) for p in ["▁", "a", "b", "ab", "ba", "aba", "▁a", "bab"]), False)
+    tied = token_counts.Vocabulary(tuple((p, -1.0) for p in ["▁", "a", "b", "ab", "ba", "aba", "▁a", "bab", "▁▁"]), False)
     for vocabulary in (full, tied):
         pieces = [("<unk>", 0.0)] + [(f"<0x{b:02X}>", 0.0) for b in range(256)] * vocabulary.byte_fallback + list(vocabulary.pieces)
         tokenizer = Tokenizer(models.Unigram(pieces, 0, vocabulary.byte_fallback))
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=True)
-        texts = ["".join(random.Random(s).choice("ab x\né日") for _ in range(60)) for s in range(200)] + [prose(100, 1), "  a  b ", " "]
+        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=False)
+        texts = ["".join(random.Random(s).choice("ab x\né日") for _ in range(60)) for s in range(200)] + [prose(100, 1), "  a  b ", " ", "def f(x):\n    if x:\n        return  1\n" + " " * 40 + "x   "]
         count = token_counts.Counter(vocabulary).text
         assert [count(t) for t in texts] == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
 
