@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.llm.columns import add_struct
+from plantpulse.llm.columns import add_struct, free_name
 from plantpulse.llm.components import components
 from plantpulse.llm.hashing import find_words, groups_of, mix, shingles, text_buffer
 from plantpulse.session import broadcast_if_small, new_run_dir
@@ -206,10 +206,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that a similar one with a smaller doc_id stands for."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    dropped = stage(dropped, f"{new_run_dir(docs.sparkSession, 'near_duplicates')}/dropped")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
+    """``docs`` with one row of each group of similar texts, that with the smallest doc_id.
+
+    Rows are told apart by a key of their own, so doc_ids may repeat or be null;
+    a null one is kept only if its group has no other.
+    """
+    folder, key = new_run_dir(docs.sparkSession, "near_duplicates"), free_name(docs, "row_key")
+    rows = stage(docs.withColumn(key, F.monotonically_increasing_id()), f"{folder}/rows")
+    groups = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id")
+    groups = stage(groups, f"{folder}/row_groups")
+    shared = groups.where(F.col(key) != F.col("component_id"))
+    members = shared.unionByName(shared.select(F.col("component_id").alias(key), "component_id").distinct())
+    members = members.join(rows.select(key, "doc_id"), key)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col(key).alias("key")))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first.key").alias(key))
+    dropped = stage(members.select(key).join(kept, key, "left_anti"), f"{folder}/dropped")
+    return rows.join(broadcast_if_small(dropped), key, "left_anti").drop(key)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,6 +97,16 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c = prose(80, 900), prose(80, 901), prose(80, 902)
+    rows = [(4, a), (4, a), (None, a), (3, edited(a, 79)), (3, b), (7, b), (None, c), (None, c), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = near_duplicates.drop_near_duplicates(docs)
+    assert got.columns == docs.columns
+    expected = [(3, edited(a, 79)), (3, b), (None, c), (8, None), (8, None)]
+    assert Counter(map(tuple, got.collect())) == Counter(expected)
+
+
 @pytest.mark.parametrize("hot", [0, repeats.HOT_KEY])
 def test_repeated_passages_match_a_count_of_all_strings(docs, texts, monkeypatch, hot):
     monkeypatch.setattr(repeats, "HOT_KEY", hot)
