@@ -24,7 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantpulse.llm.hashing import find_words, groups_of, mix, stretch_hashes, text_buffer
+from plantpulse.llm.columns import map_batches
+from plantpulse.llm.hashing import find_words, groups_of, mix, stretch_hashes, text_buffer, text_offsets
 from plantpulse.session import new_run_dir
 from plantpulse.sinks.tables import stage
 from plantpulse.sources.tables import read_table
@@ -44,7 +45,7 @@ SEPARATORS = PIECE_END | np.isin(np.arange(256), list(b" \t"))
 #: can tell apart only mean that fewer suffixes are cut.
 BITS = 26
 #: Bytes of text tokenized at once, and suffixes sorted at once.
-TEXT_BYTES, SORT_ROWS = 4 << 20, 1 << 19
+TEXT_BYTES, SORT_ROWS = 2 << 20, 1 << 18
 #: Suffixes are routed by so many leading words, so that a very frequent pair is
 #: split among tasks.  Their counts of the pair are added up afterwards.
 ROUTE_WORDS = 3
@@ -64,7 +65,7 @@ class Tokens(NamedTuple):
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
     for batch in batches:
-        for i, j in groups_of(text_buffer(batch.column("text"))[1], TEXT_BYTES):
+        for i, j in groups_of(text_offsets(batch.column("text")), TEXT_BYTES):
             part = batch.slice(i, j - i)
             data, offsets = text_buffer(part.column("text"))
             langs = part.column("lang").dictionary_encode()
@@ -91,7 +92,8 @@ def _phrases(t: Tokens, at: np.ndarray, size: np.ndarray) -> pa.Array:
     # A space precedes all words but the first.
     width = t.end[word] - t.start[word] + (place > 0)
     stop = np.cumsum(width)
-    source = np.arange(width.sum()) + np.repeat(t.end[word] - stop, width)
+    source = np.arange(width.sum(), dtype=np.int32)
+    source += np.repeat((t.end[word] - stop).astype(np.int32), width)
     text = t.data[source]
     text[(stop - width)[place > 0]] = 32
     bounds = np.concatenate([[0], stop[np.cumsum(size) - 1]]) if len(at) else np.zeros(1)
@@ -240,13 +242,13 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     """
     folder = new_run_dir(docs.sparkSession, "collocations")
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANG)).alias("lang"), "text")
-    words = docs.mapInArrow(_count_words, "lang string, phrase string, hash long, n long")
+    words = map_batches(docs, _count_words, "lang string, phrase string, hash long, n long")
     words = stage(words.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n")), f"{folder}/words")
     frequent = words.where(F.col("n") >= min_count)
     known = _bitmap(frequent)
-    pairs = docs.mapInArrow(_pair_counter(known), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    pairs = map_batches(docs, _pair_counter(known), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     cutter = _suffix_cutter(known, _bitmap(pairs.where(F.col("n") >= min_count)))
-    suffixes = docs.mapInArrow(cutter, "route long, lang string, phrase string, n long")
+    suffixes = map_batches(docs, cutter, "route long, lang string, phrase string, n long")
     ordered = suffixes.repartition("route").sortWithinPartitions("route")
     parts = ordered.mapInArrow(_sorter(min_count), "lang string, phrase string, n long")
     longer = parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)

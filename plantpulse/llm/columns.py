@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantpulse.llm.hashing import groups_of, text_buffer
+from plantpulse.llm.hashing import groups_of, text_offsets
 
 #: A run of characters other than space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Bytes of text handed to a computation at once.
-PART_BYTES = 8 << 20
+#: Bytes of text handed to a computation at once, and bytes of the batches that Spark sends to Python.
+#: A longer row comes alone.
+PART_BYTES, BATCH_BYTES = 8 << 20, 4 << 20
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -36,6 +37,15 @@ def byte_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
+    """``df.mapInArrow(run, schema)`` in batches of BATCH_BYTES, which bounds what a worker holds of long texts.
+
+    The limit is a setting of the session and stays.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(run, schema)
+
+
 def add_struct(
     docs: DataFrame, name: str, schema: str, compute: Callable[[pa.Array], pa.Array], text: str = "text"
 ) -> DataFrame:
@@ -50,8 +60,8 @@ def add_struct(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j in groups_of(text_buffer(batch.column(at))[1], PART_BYTES):
+            for i, j in groups_of(text_offsets(batch.column(at)), PART_BYTES):
                 b = batch.slice(i, j - i)
                 yield pa.RecordBatch.from_arrays([*b.columns, compute(b.column(at))], [*b.schema.names, name])
 
-    return docs.mapInArrow(run, out)
+    return map_batches(docs, run, out)

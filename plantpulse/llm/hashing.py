@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes hashed at once.  Longer input is hashed in blocks, which bounds memory.
 BLOCK = 1 << 20
@@ -75,6 +76,11 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_offsets(column: pa.Array) -> np.ndarray:
+    """The offsets of :func:`text_buffer`, without a copy of the bytes."""
+    return np.concatenate([[0], np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)])
+
+
 def groups_of(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Row ranges [i, j) of about ``size`` bytes each; a longer row is a range of its own."""
     i, rows = 0, len(offsets) - 1

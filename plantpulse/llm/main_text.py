@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from plantpulse.llm.columns import PART_BYTES
-from plantpulse.llm.hashing import groups_of, text_buffer
+from plantpulse.llm.columns import PART_BYTES, map_batches
+from plantpulse.llm.hashing import groups_of, text_offsets
 from plantpulse.sources.tables import read_table
 
 #: A block whose text stands in links to this share is no running text.
@@ -226,13 +226,13 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j in groups_of(text_buffer(batch.column(at))[1], PART_BYTES):
+            for i, j in groups_of(text_offsets(batch.column(at)), PART_BYTES):
                 part = batch.slice(i, j - i)
                 texts = [main_text(page or "") for page in part.column(at).to_pylist()]
                 rest = [part.column(k) for k in range(part.num_columns) if k != at]
                 yield pa.RecordBatch.from_arrays([*rest, pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], names=out.names)
 
-    return pages.mapInArrow(run, out)
+    return map_batches(pages, run, out)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

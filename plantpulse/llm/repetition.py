@@ -29,6 +29,9 @@ MIN_WORDS = 50
 #: Largest share of words, in percent, inside three-word windows that occur twice or more.
 REPEAT_WORDS_PERCENT = 50
 
+#: Bytes of text measured at once; a dozen arrays of 8 bytes a word go with them.
+PART_BYTES = 1 << 20
+
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_chars"]
@@ -106,7 +109,7 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
 
 def _batch(text: pa.Array) -> pa.Array:
     data, offsets = text_buffer(text)
-    parts = [_measure(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]) for i, j in groups_of(offsets, 4 << 20)]
+    parts = [_measure(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]) for i, j in groups_of(offsets, PART_BYTES)]
     m = {c: np.concatenate([p[c] for p in parts]) if parts else np.zeros(0) for c in [*_COUNTS, *_SHARES]}
     failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > REPEAT_WORDS_PERCENT * m["n_words"])
     over = m["dup_line_share"] > LINE_LIMIT
