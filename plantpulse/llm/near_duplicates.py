@@ -7,9 +7,11 @@ similarity; the full sets confirm it.
 
 A list may hold thousands of copies of one text, so its members are not all
 paired.  Equal sets are merged first.  Each member of a list is then compared
-with one hub, the member that shares most of its shingles.  Only texts that
-stay outside the hub's component are compared with others around the hub, and
-only if what each shares with the hub leaves room for a link.
+with one hub, the member that shares most of its shingles.  Texts that stay
+outside the hub's component can still be similar to others around the hub.  As
+they share too little with the hub, they must share something that the hub
+lacks, so they meet by their rarest shingles outside it.  Only texts shorter
+than the hub can be similar by what they share with it alone.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.llm.columns import add_struct, free_name
+from plantpulse.llm.columns import add_struct, free_name, map_batches
 from plantpulse.llm.components import components
 from plantpulse.llm.hashing import find_words, groups_of, mix, shingles, text_buffer
 from plantpulse.session import broadcast_if_small, new_run_dir
@@ -39,6 +41,7 @@ MIN_SHARED = 10
 #: Estimates from 64 hashes lie this far below 75 % with a like chance.
 MIN_ESTIMATE = 0.45
 
+NEAR_HUB = {c: "long" for c in ("id", "hub", "n", "hub_n")} | {"bits": "array<long>", "rarest": "array<long>", "common": "int", "rest": "int"}
 SKETCH_SCHEMA = "n long, print_a long, print_b long, sketch array<long>"
 
 
@@ -91,18 +94,26 @@ def _sets(text: pa.Array) -> pa.Array:
 
 
 def _against_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Which of its hub's shingles a text has, as bits, and the sizes of their intersection and union."""
+    """Which of its hub's shingles a text has, as bits, how many, and those outside the hub that it must share with a similar text.
+
+    Shingles arrive in one order for all texts, rarest first.  A text with
+    ``rest`` shingles outside the hub that has to share ``k`` of them with
+    another shares one of the first ``rest - k + 1``.
+    """
     for b in batches:
-        bits, common, union = [], [], []
-        for own, hub in zip(b.column("shingles"), b.column("hub_shingles")):
+        bits, common, rest, rarest = [], [], [], []
+        for own, hub, n in zip(b.column("shingles"), b.column("hub_shingles"), b.column("n").to_pylist()):
             own, hub = own.values.to_numpy(), hub.values.to_numpy()
-            found = np.isin(hub, own, assume_unique=True)
-            packed = np.packbits(found)
+            packed = np.packbits(np.isin(hub, own, assume_unique=True))
             bits.append(np.append(packed, np.zeros(-len(packed) % 8, np.uint8)).view(np.int64))
-            common.append(int(found.sum()))
-            union.append(len(own) + len(hub) - common[-1])
-        columns = [pa.array(bits, pa.list_(pa.int64())), pa.array(common, pa.int32()), pa.array(union, pa.int32())]
-        yield pa.RecordBatch.from_arrays([b.column("id"), b.column("hub"), *columns], ["id", "hub", "bits", "common", "union"])
+            outside = own[~np.isin(own, hub, assume_unique=True)]
+            common.append(len(own) - len(outside))
+            rest.append(len(outside))
+            least = max(1, -(-SIMILAR_PERCENT * n // 100) - common[-1])
+            rarest.append(outside[: max(0, len(outside) - least + 1)])
+        lists = [pa.array(x, pa.list_(pa.int64())) for x in (bits, rarest)]
+        counts = [pa.array(x, pa.int32()) for x in (common, rest)]
+        yield pa.RecordBatch.from_arrays([*(b.column(c) for c in ("id", "hub", "n", "hub_n")), *lists, *counts], [*NEAR_HUB])
 
 
 def _estimate(a: Column, b: Column) -> Column:
@@ -111,8 +122,11 @@ def _estimate(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) whose full sets are similar enough."""
+def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) whose full sets are similar enough.
+
+    Shingles that stand in one text only are counted, not compared.
+    """
     side = lambda df, c, x: df.select(F.col("id").alias(x), F.col(c).alias(f"{c}_{x}"))
     likely = (
         pairs.join(side(texts, "sketch", "a"), "a")
@@ -120,9 +134,10 @@ def _confirm(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
         .where(_estimate(F.col("sketch_a"), F.col("sketch_b")) >= MIN_ESTIMATE)
         .select("a", "b")
     )
-    both = likely.join(side(sets, "shingles", "a"), "a").join(side(sets, "shingles", "b"), "b")
+    full = lambda x: texts.select(F.col("id").alias(x), F.col("shingles").alias(f"shingles_{x}"), F.col("n").alias(f"n_{x}"))
+    both = likely.join(full("a"), "a").join(full("b"), "b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    union = F.size("shingles_a") + F.size("shingles_b") - common
+    union = F.col("n_a") + F.col("n_b") - common
     return both.where(100 * common >= SIMILAR_PERCENT * union).select("a", "b")
 
 
@@ -157,45 +172,40 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = add_struct(wanted, "s", "shingles array<long>", _sets).select(F.col("doc_id").alias("id"), "s.shingles")
     sets = stage(sets, f"{folder}/sets")
     single = sets.select("id", F.explode("shingles").alias("shingle"))
-    common = single.groupBy("shingle").count().where("count > 1").select("shingle")
-    known = single.join(common, "shingle").groupBy("id").agg(F.count("*").alias("known"))
+    common = single.groupBy("shingle").count().where("count > 1")
+    ranked = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles")
+    known = single.join(common, "shingle").groupBy("id").agg(ranked).withColumn("known", F.size("shingles"))
     texts = known.join(found, "id").where(100 * F.col("known") >= SIMILAR_PERCENT * F.col("n")).join(classes.select("id", "sketch"), "id")
     texts = stage(texts, f"{folder}/texts")
-    members = lists.join(texts.drop("sketch"), "id")
+    members = lists.join(texts.select("id", "n", "known"), "id")
 
     best = F.struct(F.col("known") / F.col("n"), -F.col("id"))
     hubs = members.groupBy("value").agg(F.max_by("id", best).alias("hub"))
     pairs = members.join(hubs, "value").where("id != hub").select("id", "hub").distinct()
-    both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
-    near = both.select("id", "hub", "shingles", "hub_shingles").mapInArrow(_against_hub, "id long, hub long, bits array<long>, common int, union int")
+    of_hub = texts.select(F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("shingles").alias("hub_shingles"))
+    both = pairs.join(texts.select("id", "n", "shingles"), "id").join(of_hub, "hub")
+    near = map_batches(both, _against_hub, ", ".join(f"{c} {t}" for c, t in NEAR_HUB.items()))
     near = stage(near, f"{folder}/near_hub")
-    links = near.where(100 * F.col("common") >= SIMILAR_PERCENT * F.col("union")).select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    linked = (100 + SIMILAR_PERCENT) * F.col("common") >= SIMILAR_PERCENT * (F.col("n") + F.col("hub_n"))
+    links = near.where(linked).select(F.col("id").alias("a"), F.col("hub").alias("b"))
     groups = components(links, f"{folder}/hub_groups")
 
-    # What a hub did not take in is compared with the others around it.  Two
-    # texts share what both share with the hub, which their bits tell exactly,
-    # and at most the smaller rest of known shingles.
+    # What a hub did not take in is compared with the others around it.
     group_of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
-    placed = (
-        near.join(texts.select("id", "n", "known"), "id")
-        .join(group_of("id"), "id", "left")
-        .join(group_of("hub"), "hub", "left")
-        .select("hub", "id", "n", "bits", (F.col("known") - F.col("common")).alias("rest"), *[F.coalesce(f"{c}_group", c).alias(f"{c}_group") for c in ("id", "hub")])
-    )
+    own = [F.coalesce(f"{c}_group", c).alias(f"{c}_group") for c in ("id", "hub")]
+    placed = near.join(group_of("id"), "id", "left").join(group_of("hub"), "hub", "left").select(*NEAR_HUB, *own)
     placed = stage(placed, f"{folder}/placed")
-    side = lambda df, x: df.select("hub", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "bits", "rest", "id_group")])
+    side = lambda df, x, *more: df.select("hub", *more, *[F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "bits", "rest", "id_group")])
     shared_bits = F.zip_with("bits_a", "bits_b", lambda p, q: F.bit_count(p.bitwiseAND(q)))
-    most = F.aggregate(shared_bits, F.lit(0), lambda total, x: total + x) + F.least("rest_a", "rest_b")
-    sizes = F.col("n_a") + F.col("n_b")
-    possible = (
-        (F.col("id_group_a") != F.col("id_group_b"))
-        & (100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b"))
-        & ((100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * sizes)
-    )
-    left, right = side(placed.where("id_group != hub_group"), "a"), side(placed, "b")
-    rest = left.join(right, (left["hub"] == right["hub"]) & possible)
-    rest = rest.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct()
-    more = stage(_confirm(rest, texts, sets), f"{folder}/other_links")
+    shared = F.aggregate(shared_bits, F.lit(0), lambda total, x: total + x)
+    apart = (F.col("id_group_a") != F.col("id_group_b")) & (100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b"))
+    enough = lambda common: (100 + SIMILAR_PERCENT) * common >= SIMILAR_PERCENT * (F.col("n_a") + F.col("n_b"))
+    pair = [F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")]
+    left, outside = placed.where("id_group != hub_group"), F.explode("rarest").alias("shingle")
+    by_rest = side(left, "a", outside).join(side(placed, "b", outside), ["hub", "shingle"])
+    by_rest = by_rest.where(apart & enough(shared + F.least("rest_a", "rest_b"))).select(*pair)
+    by_hub = side(left, "a").join(side(placed.where("n < hub_n"), "b"), "hub").where(apart & enough(shared)).select(*pair)
+    more = stage(_confirm(by_rest.unionByName(by_hub).distinct(), texts), f"{folder}/other_links")
     groups = components(links.unionByName(more), f"{folder}/groups")
 
     named = classes.drop("sketch").join(groups.withColumnRenamed("node", "id"), "id", "left")
