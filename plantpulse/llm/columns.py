@@ -52,8 +52,10 @@ def add_struct(
     """``docs`` with a struct column computed from whole batches of ``text`` in Python.
 
     ``compute`` gets the text column of an Arrow batch and returns a struct
-    array of the same length.  All other columns pass through unchanged.
+    array of the same length.  All other columns pass through unchanged; one
+    that has the name of the new column is replaced.
     """
+    docs = docs.drop(name)
     kind = T.StructType.fromDDL(schema)
     out = T.StructType([*docs.schema.fields, T.StructField(name, kind)])
     at = docs.columns.index(text)

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantpulse.llm.columns import free_name
 from plantpulse.llm.hashing import PUNCTUATION, Words, find_words, groups_of, shingles, text_buffer
 from plantpulse.session import broadcast_if_small, new_run_dir
 from plantpulse.sinks.tables import stage
@@ -269,10 +270,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: float = LEAK) -> Dat
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaks = find_leaks(docs, benchmark).select("doc_id").distinct()
+    """``docs`` without the documents that hold a benchmark item.
+
+    Only the text decides, so ids may be null, repeat or have any type.
+    """
+    key = free_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    leaks = find_leaks(keyed.select(F.col(key).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(key)).distinct()
     leaks = stage(leaks, f"{new_run_dir(docs.sparkSession, 'decontamination')}/leaks")
-    return docs.join(broadcast_if_small(leaks), "doc_id", "left_anti")
+    return keyed.join(broadcast_if_small(leaks), key, "left_anti").drop(key)
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

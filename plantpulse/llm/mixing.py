@@ -44,7 +44,7 @@ def cyclic_targets(totals: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> D
     by_limit = Window.orderBy("fill", F.col("source").asc_nulls_last())
     everything = Window.partitionBy()
     before = by_limit.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_limit.rowsBetween(0, Window.unboundedFollowing)
+    after = Window.orderBy(F.desc("fill"), F.col("source").desc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
     level = (F.sum("total").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0))) / F.sum("weight").over(after)
     return (
         totals.withColumn("weight", weight)

@@ -72,11 +72,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", name:
 
     A rule fits its host and all subdomains if the path begins with the
     rule's; the longest fitting rule (host and path together) decides, and
-    ``default`` where none fits.  A null url, or one without ``://``, has an
+    ``default`` where none fits.  A column of that name is replaced.  A null url, or one without ``://``, has an
     empty host and path and fits no rule.  All rows stay, repeated ones too.
     Rows are sorted in even ranges, so a host with most of the pages is spread
     over many tasks.
     """
+    pages = pages.drop(name)
     spark, row = pages.sparkSession, free_name(pages, "row")
     urls = pages.select(
         host_key(url_host(F.col("url"))).alias("key"),

@@ -49,7 +49,6 @@ def write_archives(pages: DataFrame, folder: str, run: str) -> None:
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("digest"))
-    # Only digests and ids are shuffled to find the pages to refer to.
     size = byte_size(F.col("html"))
     stored = (
         pages.where(size >= MIN_REVISIT_BYTES)
@@ -58,6 +57,9 @@ def write_archives(pages: DataFrame, folder: str, run: str) -> None:
         .where("n > 1")
         .drop("n")
     )
+    # Only digests and ids meet by digest, which thousands of pages may share; payloads are joined by page.
+    ids = pages.where(size >= MIN_REVISIT_BYTES).select("page_id", "digest").distinct()
+    revisits = ids.join(stored, "digest").select(F.col("page_id").alias("id"), F.col("digest").alias("own"), "original")
     page_id, original = F.col("page_id"), F.col("original")
     revisit = original.isNotNull() & ~page_id.eqNullSafe(original)
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size, F.lit(END))
@@ -67,7 +69,7 @@ def write_archives(pages: DataFrame, folder: str, run: str) -> None:
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), _record_id(run, page_id)),
         F.concat(F.lit("WARC-Page-ID: "), page_id),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\x00-\x20]+", "%20")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _record_id(run, original))),
@@ -76,7 +78,8 @@ def write_archives(pages: DataFrame, folder: str, run: str) -> None:
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("block")),
     )
-    records = pages.join(stored, "digest", "left").withColumn("block", block)
+    named = F.col("page_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("own"))
+    records = pages.join(revisits, named, "left").withColumn("block", block)
     records = records.select(F.concat(F.lit(_first_lines(run)), header, F.lit(END), F.col("block")))
     records.write.option("lineSep", END).option("compression", "gzip").text(folder)
 
