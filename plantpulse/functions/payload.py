@@ -107,6 +107,21 @@ def _is_special(metric: Column) -> Column:
 
 _NUMBER_TEXT = r'^(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?|"(NaN|Infinity|-Infinity)")$'
 _NUMBER_TOKEN = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)\s*[,}]"
+_PIECES = r'("(?:[^"\\]++|\\.)*+"|[{}\[\]]|[^"{}\[\]]++)'
+
+
+def top_level(text: Column) -> Column:
+    """A JSON object without what is nested in it, however deep."""
+    start = F.struct(F.lit(0).alias("open"), F.lit("{").alias("kept"))
+
+    def step(state: Column, piece: Column) -> Column:
+        opens, closes = piece.isin("{", "["), piece.isin("}", "]")
+        kept = F.when((state["open"] == 1) & ~opens & ~closes, F.concat(state["kept"], piece)).otherwise(state["kept"])
+        now = state["open"] + F.when(opens, 1).when(closes, -1).otherwise(0)
+        return F.struct(now.alias("open"), kept.alias("kept"))
+
+    pieces = F.regexp_extract_all(text, F.lit(_PIECES), F.lit(1))
+    return F.concat(F.aggregate(pieces, start, step)["kept"], F.lit("}"))
 
 
 def as_sent(text: Column, typed_field: Column, name: str) -> Column:
@@ -115,10 +130,11 @@ def as_sent(text: Column, typed_field: Column, name: str) -> Column:
     Spark's typed parse rewrites a number read as text (``10000000.0``
     becomes ``1.0E7``, a bare ``NaN`` becomes ``"NaN"``).  For the rare
     values that come back looking like a number the token is taken from the
-    payload itself, and kept only when it is the same number; strings are
-    returned unchanged.
+    payload itself, from the last key of that name outside nested objects, and
+    kept only when it is the same number; strings are returned unchanged.
     """
-    token = F.regexp_extract(text, '"' + name + r'"\s*:\s*' + _NUMBER_TOKEN, 1)
+    flat = F.when(text.rlike(r"(?s)^[^{]*\{[^{\[]*$"), text).otherwise(top_level(text))
+    token = F.regexp_extract(flat, r'(?s).*(?<!\\)"' + name + r'"\s*:\s*' + _NUMBER_TOKEN, 1)
     same = (token != "") & (
         (token.try_cast("double") == typed_field.try_cast("double"))
         | (typed_field == F.concat(F.lit('"'), token, F.lit('"')))

@@ -109,13 +109,17 @@ def dedupe_copies(df: DataFrame, key: str = "message_id") -> DataFrame:
     Text columns join the grouping key (copies agree on them) and
     fixed-width columns are carried with ``first``, so Spark plans a hash
     aggregate with a map-side partial step instead of sorting every row.
-    Columns that cannot be grouping keys (maps) fall back to ``first`` too.
+    Maps cannot be grouping keys, so their entries are.
     """
+    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
+    if maps:
+        once = dedupe_copies(df.withColumns({m: F.map_entries(m) for m in maps}), key)
+        return once.withColumns({m: F.map_from_entries(m) for m in maps})
     keys, carried = [key], []
     for f in df.schema.fields:
         if f.name == key:
             continue
-        if isinstance(f.dataType, _FIXED_WIDTH) or isinstance(f.dataType, T.MapType):
+        if isinstance(f.dataType, _FIXED_WIDTH):
             carried.append(f.name)
         else:
             keys.append(f.name)

@@ -76,7 +76,7 @@ def archive_batch(spark: SparkSession, pushes: DataFrame, table: str, batch: str
     decoded = stage(decode_pushes(pushes), f"{table}/_staging/decoded={batch}")
     rt.quarantine(rows_where(decoded, F.col("reason").isNotNull(), ["event_id", "event_ts", "data", "reason"]), table, batch)
     rows = archive_rows(decoded)
-    return rt.append_new(spark, rows, table, "event_id", "event_ts", batch, lambda new: new.select(*ARCHIVE_COLUMNS), ARCHIVE_SCHEMA)
+    return rt.append_new(spark, rows, table, "event_id", "event_ts", batch, lambda new, keep: new.select(*keep, *ARCHIVE_COLUMNS), ARCHIVE_SCHEMA)
 
 
 def alert_archive(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ def red_alert_producers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     minute = Window.partitionBy("window_start", "metric")
     before = minute.orderBy("producer").rowsBetween(Window.unboundedPreceding, -1)
-    after = minute.orderBy("producer").rowsBetween(1, Window.unboundedFollowing)
+    after = minute.orderBy(F.desc_nulls_last("producer")).rowsBetween(Window.unboundedPreceding, -1)
 
     def mean_of(name: str, total: Callable[[str], Column]) -> dict[str, Column]:
         exact = (total("nbad") == 0) & (total("overflow") == 0)

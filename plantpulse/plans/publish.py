@@ -16,7 +16,7 @@ from plantpulse.plans.monitoring import machine_alerts
 from plantpulse.session import new_run_dir, use_utc
 from plantpulse.sinks.raw_table import path_exists
 from plantpulse.sinks.tables import stage
-from plantpulse.sinks.topics import envelopes, read_topic, write_topic
+from plantpulse.sinks.topics import alert_id, envelopes, read_topic, write_topic
 from plantpulse.sources.tables import read_messages
 
 
@@ -34,11 +34,6 @@ def publish_readings(spark: SparkSession, tables_dir: str, topic_dir: str | None
     return staged.select("message_id", "value", "attributes", "publish_ts")
 
 
-def alert_id(revision: Column | None = None) -> Column:
-    """Message id of an alert, made of its metric and window, and of its ``revision`` if it corrects another."""
-    return F.concat_ws("@", "metric", F.unix_seconds("window_start").cast("string"), *([] if revision is None else [revision]))
-
-
 def send_alerts(alerts: DataFrame, topic_dir: str, folder: str, revision: Column | None = None) -> DataFrame:
     """Publish rated alerts that the topic does not hold yet, one message each; returns what was published.
 

@@ -27,13 +27,13 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, table: str, fields, b
     Each message id is appended at most once across batches; returns the
     rows this batch appended.
     """
-    parsed = reading_ops.with_parsed_payload(
-        reading_ops.dedupe_copies(messages.select("message_id", "value", "publish_ts"), "message_id")
-    )
-    rejects = reading_ops.split_parsed(parsed, False, ["message_id", "publish_ts", "value", F.col("_reason").alias("reason")])
-    rt.quarantine(rejects, table, batch)
-    accepted = reading_ops.split_parsed(parsed, True, list(reading_ops.READING_COLUMNS))
-    return rt.append_readings(spark, accepted, table, fields, batch)
+    parsed = reading_ops.with_parsed_payload(messages.select("message_id", "value", "publish_ts"))
+    # Only rejected messages keep their payload, so little is shuffled to drop redeliveries.
+    payload = F.when(F.col("_reason").isNotNull(), F.col("value")).alias("value")
+    once = reading_ops.dedupe_copies(parsed.select(*reading_ops.READING_COLUMNS, F.col("_reason").alias("reason"), payload), "message_id")
+    once = stage(once, f"{table}/_staging/batch={batch}")
+    rt.quarantine(once.where("reason IS NOT NULL").select("message_id", "publish_ts", "value", "reason"), table, batch)
+    return rt.append_readings(spark, once.where("reason IS NULL").select(*reading_ops.READING_COLUMNS), table, fields, batch)
 
 
 def raw_table_ingest(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -78,9 +78,18 @@ def alerts_from_raw(raw: DataFrame) -> DataFrame:
 
 
 def dedupe_raw_table(spark: SparkSession, table: str) -> DataFrame:
-    """Collapse identical rows of a raw table (NULLs equal) and store the result as its new version."""
-    rows = rt.read_raw_table(spark, table).distinct()
-    return rt.replace_table(spark, rows, table, f"dedupe-{uuid.uuid4().hex[:12]}")
+    """Collapse identical rows of a raw table (NULLs equal), keeping the first day of each."""
+    names = RAW_TABLE.names
+    return rt.rewrite(spark, table, lambda rows: rows.groupBy(*names).agg(F.min("day").alias("day")))
+
+
+def compact_raw_table(spark: SparkSession, table: str, schema=RAW_TABLE) -> DataFrame:
+    """Rewrite a table grown from many small appends into day partitions of few files; no row changes.
+
+    Returns the table with its partition column ``day``.
+    """
+    rt.rewrite(spark, table, lambda rows: rows, schema)
+    return rt.read_raw_table(spark, table, schema, by_day=True)
 
 
 def upsert_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -92,7 +101,7 @@ def upsert_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     One aggregation per id, combined map-side, so an id repeated many times
     costs one row per task.
     """
-    cols = [f.name for f in RAW_TABLE.fields]
+    cols = [*RAW_TABLE.names, *["day"] * ("day" in stored.columns)]
 
     def rank(src: int, publish_ts, message_id, stored_order: bool):
         order = [F.col(c) if stored_order else F.lit(None).cast(RAW_TABLE[c].dataType) for c in
@@ -122,7 +131,7 @@ def upsert_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def upsert_raw_table(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
-    """Merge incoming readings into the raw table by id and store the result as its new version.
+    """Merge incoming readings into the raw table by id and store the result.
 
     Readings without an id cannot replace one another, so the table remembers
     which of their messages it holds: merging the same input again changes
@@ -131,8 +140,8 @@ def upsert_raw_table(spark: SparkSession, incoming: DataFrame, table: str) -> Da
     run = f"merge-{uuid.uuid4().hex[:12]}"
     unnamed = incoming.where("id IS NULL").join(rt.merged_messages(spark, table), "message_id", "left_anti")
     unnamed = stage(unnamed, f"{table}/_staging/unnamed={run}")
-    merged = upsert_rows(rt.read_raw_table(spark, table), incoming.where("id IS NOT NULL").unionByName(unnamed))
-    return rt.replace_table(spark, merged, table, run, unnamed)
+    fresh = incoming.where("id IS NOT NULL").unionByName(unnamed).withColumn("day", F.to_date("publish_ts"))
+    return rt.rewrite(spark, table, lambda rows: upsert_rows(rows, fresh), merged=unnamed)
 
 
 def incoming_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

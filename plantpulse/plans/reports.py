@@ -26,10 +26,14 @@ READING_KEYS = ("id", "time", "motor_power", "pressure", "temperature")
 
 
 def _parsed_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message once (redeliveries dropped), with ``_reason`` and reading fields."""
+    """Every message once (redeliveries dropped), with ``_reason`` and the metrics.
+
+    Payloads are parsed first, so they are not shuffled to find redeliveries.
+    """
     use_utc(spark)
-    messages = reading_ops.dedupe_messages(read_messages(spark, tables_dir))
-    return reading_ops.with_parsed_payload(messages)
+    messages = read_messages(spark, tables_dir).select("message_id", "publish_ts", "ordering_key", "value")
+    parsed = reading_ops.with_parsed_payload(messages).select("message_id", "publish_ts", "ordering_key", "_reason", *METRICS)
+    return reading_ops.dedupe_copies(parsed, "message_id")
 
 
 def window_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,12 +227,14 @@ def normalize_reading_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_extra_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level payload keys outside the reading schema: how often, by how many producers, since when."""
     use_utc(spark)
-    messages = reading_ops.dedupe_messages(read_messages(spark, tables_dir))
+    messages = read_messages(spark, tables_dir)
     text = payload_text(F.col("value"))
     keys = F.when(single_object(text), F.map_keys(F.from_json(text, "map<string,string>", JSON_OPTIONS)))
     exploded = messages.select(
         "message_id", "publish_ts", "ordering_key", F.explode(F.array_distinct(keys)).alias("key_name")
     ).where(~F.col("key_name").isin(*READING_KEYS))
+    # Redeliveries are dropped among the few messages with extra keys.
+    exploded = exploded.distinct()
     return exploded.groupBy("key_name").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.countDistinct("ordering_key").alias("n_producers"),

@@ -1,28 +1,32 @@
 """The raw readings table: typed by a field descriptor, appended exactly once.
 
-Layout of a table folder::
-
-    <table>/data/v=<n>/      stored readings of version n (any sub-folders)
-    <table>/_versions/v=<n>  empty file that declares version n complete
-    <table>/_merged/v=<n>/   message ids merged without a reading id by version n
-    <table>/_ingested/       index of appended message ids, by batch
-    <table>/_quarantine/     rejected messages with their reason
-
-Version 1 grows by appends.  Rewrites (de-duplication, merges) write a new
-version from a staged copy and declare it complete at the end; readers take
-the newest complete version, so a rewrite that failed or still runs is not
-seen.  Older versions are left in place, never deleted.  A table is written by
-one job at a time.
-
-Appends go into the current version under a folder named for their batch label
-and overwrite only that folder, so replaying a batch after a failure rewrites
-the same rows instead of adding them twice; a batch that went into an older
-version is already part of its rewrite.  Message ids already in the index (from
-other batches) are left out with an anti-join on (hour, message_id).
+A table is a folder and an entry in Spark's catalog::
+
+    <table>/data-<n>/batch=<label>/day=<date>/   stored rows
+    <table>/_rewritten/data-<n>/                 batches that went into data-<n> as a rewrite
+    <table>/_merged/                             message ids merged without a reading id
+    <table>/_ingested/                           index of appended message ids, by batch
+    <table>/_quarantine/                         rejected messages with their reason
+
+The catalog entry (:func:`table_name`) names the current data folder, and SQL
+can read the table by it.  A rewrite (compaction, de-duplication, merge) writes
+a new data folder and then changes the entry's location, so readers see the
+old table or the new one.  Old folders are never deleted.  On a cluster the
+catalog should be a persistent one, which all sessions share; a session that
+does not know the table takes the newest folder whose rewrite is complete.
+
+An append overwrites only the folder of its batch label, so a batch replayed
+after a failure adds nothing twice.  Appends may run beside a rewrite: one that
+finds the location changed writes its batch again to the new one, and the
+rewrite takes over batches that arrived while it ran.  Message ids already in
+the index (from other batches) are left out.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,38 +79,55 @@ def conform(
     return out
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop path and the file system that holds it."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _file_system(spark, path)
+    p, fs = file_system(spark, path)
     return bool(fs.exists(p))
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Numbers n of the entries ``v=<n>`` of a folder, which may be missing."""
-    p, fs = _file_system(spark, f"{folder}/v=*")
-    return [int(found.getPath().getName()[2:]) for found in fs.globStatus(p) or []]
+def _entries(spark: SparkSession, pattern: str) -> set[str]:
+    """Names of the files and folders that match a path pattern."""
+    p, fs = file_system(spark, pattern)
+    return {found.getPath().getName() for found in fs.globStatus(p) or []}
 
 
-def current_version(spark: SparkSession, table: str) -> int:
-    """Newest complete version of a table; 1 as long as nothing was rewritten."""
-    return max([1, *_versions(spark, f"{table}/_versions")])
+def table_name(table: str) -> str:
+    """Name of a table's catalog entry."""
+    return f"raw_{hashlib.sha256(table.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def version_dir(table: str, version: int) -> str:
-    return f"{table}/data/v={version:06d}"
+def _number(name: str) -> int:
+    return int(name.removeprefix("data-"))
 
 
-def read_raw_table(spark: SparkSession, table: str, schema: T.StructType = RAW_TABLE) -> DataFrame:
-    """All stored rows of the current version of a table (empty when missing)."""
-    folder = version_dir(table, current_version(spark, table))
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder)
+def location(spark: SparkSession, table: str, schema: T.StructType = RAW_TABLE) -> str:
+    """Current data folder of a table, which gets a catalog entry if it has none."""
+    name = table_name(table)
+    if not spark.catalog.tableExists(name):
+        complete = _entries(spark, f"{table}/_rewritten/data-*")
+        newest = max([n for n in complete if path_exists(spark, f"{table}/_rewritten/{n}/_SUCCESS")], key=_number, default="data-1")
+        options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+        spark.catalog.createTable(name, f"{table}/{newest}", "parquet", schema, **options)
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return f"{table}/{rows[0]['data_type'].rstrip('/').rsplit('/', 1)[-1]}"
+
+
+def _read(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Rows of a data folder with their ``batch`` and ``day``."""
+    parts = T.StructType(schema.fields + [T.StructField("batch", T.StringType()), T.StructField("day", T.DateType())])
+    if not _entries(spark, f"{folder}/batch=*/_SUCCESS"):
+        return spark.createDataFrame([], parts)
+    return spark.read.schema(parts).option("basePath", folder).parquet(folder)
+
+
+def read_raw_table(spark: SparkSession, table: str, schema: T.StructType = RAW_TABLE, by_day: bool = False) -> DataFrame:
+    """All stored rows of a table (empty when missing), with the partition column ``day`` first if asked for."""
+    return _read(spark, location(spark, table, schema), schema).select(*["day"] * by_day, *schema.names)
 
 
 #: Above this many distinct hours in one batch the index is read unpruned.
@@ -122,6 +143,24 @@ def _index(spark: SparkSession, table: str, hours: list | None) -> DataFrame:
     return seen.where(F.col("hour_key").isin(hours)) if hours is not None else seen
 
 
+def _batches(spark: SparkSession, folder: str) -> set[str]:
+    """Labels of the complete batches of a data folder."""
+    p, fs = file_system(spark, f"{folder}/batch=*/_SUCCESS")
+    return {found.getPath().getParent().getName().removeprefix("batch=") for found in fs.globStatus(p) or []}
+
+
+def _take_over(spark: SparkSession, table: str, current: str) -> None:
+    """Copy batches that reached the folder before ``current`` while that was being written."""
+    record = f"{table}/_rewritten/{current.rsplit('/', 1)[-1]}"
+    if not path_exists(spark, f"{record}/_SUCCESS"):
+        return
+    rewritten = spark.read.parquet(record).collect()
+    before = f"{table}/{rewritten[0]['source']}"
+    for label in _batches(spark, before) - {r["batch"] for r in rewritten} - _batches(spark, current):
+        late = spark.read.parquet(f"{before}/batch={label}")
+        late.write.mode("overwrite").partitionBy("day").parquet(f"{current}/batch={label}")
+
+
 def append_new(
     spark: SparkSession,
     rows: DataFrame,
@@ -134,38 +173,40 @@ def append_new(
 ) -> DataFrame:
     """Append the rows whose ``key`` no earlier batch appended; return what was appended.
 
-    ``ts`` is a timestamp that copies of a row share (it partitions the key
-    index by hour); ``project`` turns the new rows into the stored columns.
-    Replaying the same ``batch`` label rewrites the same rows.
+    ``rows`` should be stored rows, as they are read more than once.  ``ts``
+    is a timestamp that copies of a row share: the key index is partitioned
+    by its hour, the table by its day.  ``project`` turns the new rows into the
+    stored columns.  Replaying the same ``batch`` label rewrites the same rows.
     """
-    index_dir, new_dir = f"{table}/_ingested/batch={batch}", f"{table}/_staging/new={batch}"
-
-    def record(new: DataFrame) -> None:
-        ids = new.select(F.col(key).alias("message_id"), "hour_key")
-        ids.write.mode("overwrite").partitionBy("hour_key").parquet(index_dir)
-
-    version = current_version(spark, table)
-    for older in range(1, version):
-        written = f"{version_dir(table, older)}/batch-{batch}"
-        if path_exists(spark, f"{written}/_SUCCESS"):
-            record(spark.read.parquet(new_dir))
-            return spark.read.schema(schema).parquet(written)
-    staged_dir = f"{table}/_staging/batch={batch}"
+    current = location(spark, table, schema)
+    _take_over(spark, table, current)
+    stored = lambda folder: spark.read.schema(schema).parquet(f"{folder}/batch={batch}").select(*schema.names)
+    index = f"{table}/_ingested/batch={batch}"
+    if batch not in _batches(spark, current):
+        for older in _entries(spark, f"{table}/data-*") - {current.rsplit("/", 1)[-1]}:
+            if batch in _batches(spark, f"{table}/{older}") and path_exists(spark, f"{index}/_SUCCESS"):
+                return stored(f"{table}/{older}")  # a rewrite holds these rows
     hour_key = F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("bigint")
-    rows.withColumn("hour_key", hour_key).write.mode("overwrite").parquet(staged_dir)
-    fresh = spark.read.parquet(staged_dir)
+    fresh = rows.withColumn("hour_key", hour_key)
     # The hours a batch touches are few; listing them lets the index scan
     # skip every other hour partition.
     hours = [r["hour_key"] for r in fresh.select("hour_key").distinct().limit(MAX_PRUNED_HOURS + 1).collect()]
     seen = _index(spark, table, hours if len(hours) <= MAX_PRUNED_HOURS else None)
     earlier = seen.where(F.col("batch") != batch).select("hour_key", F.col("message_id").alias(key))
     new = fresh.join(earlier, ["hour_key", key], "left_anti")
-    new.write.mode("overwrite").parquet(new_dir)
-    new = spark.read.parquet(new_dir)
-    target = f"{version_dir(table, version)}/batch-{batch}"
-    project(new).write.mode("overwrite").parquet(target)
-    record(new)
-    return spark.read.schema(schema).parquet(target)
+    # Stored rows keep their key and hour beside the table's columns, so the index comes from what was written.
+    kept = [F.col(key).alias("_key"), F.col("hour_key").alias("_hour"), F.to_date(ts).alias("day")]
+    columns = project(new.select("*", *kept), ("_key", "_hour", "day"))
+    while True:
+        target = f"{current}/batch={batch}"
+        columns.write.mode("overwrite").partitionBy("day").parquet(target)
+        now = location(spark, table, schema)
+        if now == current:
+            break
+        current = now
+    written = spark.read.schema("_key string, _hour bigint").parquet(target)
+    written.select(F.col("_key").alias("message_id"), F.col("_hour").alias("hour_key")).write.mode("overwrite").partitionBy("hour_key").parquet(index)
+    return stored(current)
 
 
 def append_readings(
@@ -187,7 +228,7 @@ def append_readings(
         "message_id",
         "publish_ts",
         batch,
-        lambda new: conform(new, fields, drop_missing_required=False),
+        lambda new, keep: conform(new, fields, drop_missing_required=False, keep=keep),
         descriptor_schema(fields),
     )
 
@@ -199,33 +240,49 @@ def quarantine(rejects: DataFrame, table: str, batch: str) -> None:
 
 def merged_messages(spark: SparkSession, table: str) -> DataFrame:
     """Ids of the messages that complete rewrites merged as rows without a reading id."""
-    folder, schema = f"{table}/_merged", "message_id string, v int"
+    folder, schema = f"{table}/_merged", "message_id string, data string"
     if not path_exists(spark, folder):
         return spark.createDataFrame([], schema).select("message_id")
-    done = _versions(spark, f"{table}/_versions")
-    return spark.read.schema(schema).parquet(folder).where(F.col("v").isin(done)).select("message_id")
+    done = [n for n in _entries(spark, f"{table}/_rewritten/data-*") if path_exists(spark, f"{table}/_rewritten/{n}/_SUCCESS")]
+    return spark.read.schema(schema).parquet(folder).where(F.col("data").isin(done)).select("message_id")
 
 
-def replace_table(spark: SparkSession, rows: DataFrame, table: str, batch: str, merged: DataFrame | None = None) -> DataFrame:
-    """Make ``rows`` the table's content as a new version, through a staged copy.
+def rewrite(
+    spark: SparkSession,
+    table: str,
+    change: Callable[[DataFrame], DataFrame],
+    schema: T.StructType = RAW_TABLE,
+    merged: DataFrame | None = None,
+) -> DataFrame:
+    """Replace a table's rows by what ``change`` makes of them; return the table.
 
-    ``rows`` may be computed from the table itself: it is written to a
-    staging folder first, and the new version is written from that copy.
-    ``merged`` holds the ``message_id`` to add to :func:`merged_messages`.
+    ``change`` gets the rows with their ``day`` and returns rows with these
+    columns.  They are written into day partitions whose number of files
+    depends on their size only.  Batches appended meanwhile are taken over
+    unchanged.  ``merged`` holds the ``message_id`` to add to
+    :func:`merged_messages`.  One rewrite may run at a time.
     """
-    staging = f"{table}/_staging/rewrite={batch}"
-    rows.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
+    before = location(spark, table, schema)
+    _take_over(spark, table, before)
+    batches = _batches(spark, before)
     # A number stays taken even if the rewrite that took it never ended.
-    version = max([1, *_versions(spark, f"{table}/data")]) + 1
-    staged.write.parquet(f"{version_dir(table, version)}/rewrite-{batch}")
+    name = f"data-{max(map(_number, _entries(spark, f'{table}/data-*')), default=1) + 1}"
+    rows = change(_read(spark, before, schema).where(F.col("batch").isin(list(batches))).select("day", *schema.names))
+    # Rebalancing cuts each day into files of the advisory partition size and merges what is smaller.
+    sized = rows.hint("rebalance", "day")
+    sized.write.partitionBy("day").parquet(f"{table}/{name}/batch=rewrite-{name}")
     if merged is not None:
-        merged.select("message_id").write.parquet(f"{table}/_merged/v={version:06d}")
-    p, fs = _file_system(spark, f"{table}/_versions/v={version:06d}")
-    fs.create(p, False).close()
-    return read_raw_table(spark, table, rows.schema)
-
-
-def seed_table(spark: SparkSession, rows: DataFrame, table: str) -> None:
-    """Create a table whose first version holds ``rows`` (for example stored history)."""
-    rows.write.mode("overwrite").parquet(f"{version_dir(table, current_version(spark, table))}/seed")
+        merged.select("message_id").write.parquet(f"{table}/_merged/data={name}")
+    record = [(label, before.rsplit("/", 1)[-1]) for label in batches] or [("", before.rsplit("/", 1)[-1])]
+    spark.createDataFrame(record, "batch string, source string").coalesce(1).write.parquet(f"{table}/_rewritten/{name}")
+    _take_over(spark, table, f"{table}/{name}")
+    spark.sql(f"ALTER TABLE {table_name(table)} SET LOCATION '{table}/{name}'")
+    _take_over(spark, table, f"{table}/{name}")
+    return read_raw_table(spark, table, schema)
+
+
+def seed_table(spark: SparkSession, rows: DataFrame, table: str, batch: str = "seed", day: Column | None = None) -> None:
+    """Add stored history to a table as it is, under a batch label; ``day`` tells the partition of a row."""
+    folder = location(spark, table, rows.schema)
+    dated = rows.withColumn("day", F.lit(None).cast("date") if day is None else day)
+    dated.write.mode("overwrite").partitionBy("day").parquet(f"{folder}/batch={batch}")

@@ -38,5 +38,10 @@ def write_topic(messages: DataFrame, folder: str) -> None:
 
 
 def read_topic(spark, folder: str) -> DataFrame:
-    """All messages of a topic folder."""
-    return spark.read.schema(ENVELOPE).parquet(folder)
+    """All messages of a topic folder, those in sub-folders of single batches too."""
+    return spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder)
+
+
+def alert_id(revision: Column | None = None) -> Column:
+    """Message id of an alert, made of its metric and window, and of its ``revision`` if it corrects another."""
+    return F.concat_ws("@", "metric", F.unix_seconds("window_start").cast("string"), *([] if revision is None else [revision]))

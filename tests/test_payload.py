@@ -52,6 +52,11 @@ CASES = [
     b'{"id":"a\\"}"}',
     b'{"id":"a","temperature":"46"} {}',
     b"{'id':'a'}",
+    b'{"meta":{"id":1.0},"id":10000000.0}',
+    b'{"a":{"id":1e7},"id":10000000.0}',
+    b'{"a":[{"b":[{"id":1e7}]},"id",{"id":1}],"id":10000000.0,"z":{"id":1e7}}',
+    b'{"id":10000000.0,"a":"\\"id\\": 1e7,","time":1e3,"b":{"time":1000.0}}',
+    b'{"x\\"id":1e7,"id":10000000.0}',
     b"{}",
     b'{"id":" 2B199B36-DE65 ","time":"30/11/2023 19:24"}',
     b'{"temperature": 0.12345678901234567, "pressure": -0.0}',
