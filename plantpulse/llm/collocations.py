@@ -46,9 +46,11 @@ SEPARATORS = PIECE_END | np.isin(np.arange(256), list(b" \t"))
 BITS = 26
 #: Bytes of text tokenized at once, and suffixes sorted at once.
 TEXT_BYTES, SORT_ROWS = 2 << 20, 1 << 18
-#: Suffixes are routed by so many leading words, so that a very frequent pair is
-#: split among tasks.  Their counts of the pair are added up afterwards.
-ROUTE_WORDS = 3
+#: Suffixes are routed by their first two words.  A pair that occurs this often is
+#: split among tasks by the third word, and their counts of the pair are added up.
+HOT_PAIR = 1 << 20
+#: Hashes of pairs keep so many bits, which is enough to tell the frequent ones apart.
+PAIR_BITS = 40
 
 
 class Tokens(NamedTuple):
@@ -103,8 +105,14 @@ def _phrases(t: Tokens, at: np.ndarray, size: np.ndarray) -> pa.Array:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for t in _tokens(batches):
         h, at, n = _distinct(t.hash)
-        columns = [t.langs.take(pa.array(t.lang[at])), _phrases(t, at, np.ones(len(at), np.int64)), pa.array(h.view(np.int64)), pa.array(n)]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "hash", "n"])
+        columns = [t.langs.take(pa.array(t.lang[at])), _phrases(t, at, np.ones(len(at), np.int64)), pa.array(n)]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+
+
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of words that come one a row, as in the texts."""
+    for t in _tokens(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(t.hash.view(np.int64))], ["hash"])
 
 
 def _has(bits: np.ndarray, h: np.ndarray) -> np.ndarray:
@@ -116,7 +124,7 @@ def _pairs(t: Tokens, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First words and hashes of all pairs of frequent words."""
     known = _has(words, t.hash)
     at = np.flatnonzero(t.joined[:-1] & known[:-1] & known[1:])
-    return at, mix(t.hash[at] * np.uint64(3) + t.hash[at + 1])
+    return at, mix(t.hash[at] * np.uint64(3) + t.hash[at + 1]) & np.uint64((1 << PAIR_BITS) - 1)
 
 
 def _pair_counter(words: np.ndarray):
@@ -128,26 +136,26 @@ def _pair_counter(words: np.ndarray):
     return run
 
 
-def _suffix_cutter(words: np.ndarray, pairs: np.ndarray):
-    """Distinct suffixes of the parts of a text, cut before the first rare pair, with their counts and routes."""
+def _suffix_cutter(words: np.ndarray, pairs: np.ndarray, hot: np.ndarray):
+    """Distinct suffixes of the parts of a text, cut before the first rare pair, with their counts and whether they begin with a hot pair."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in _tokens(batches):
             at, h = _pairs(t, words)
             goes_on = np.zeros(len(t.hash) + MAX_WORDS, bool)
             goes_on[at[_has(pairs, h)]] = True
+            is_hot = np.zeros(len(t.hash), bool)
+            is_hot[at[_has(hot, h)]] = True
             at = np.flatnonzero(goes_on)
-            size, own, route = np.ones(len(at), np.int64), t.hash[at], t.hash[at]
+            size, own = np.ones(len(at), np.int64), t.hash[at]
             for k in range(1, MAX_WORDS):
                 longer = np.flatnonzero((size == k) & goes_on[at + k - 1])
                 own[longer] = mix(own[longer] * np.uint64(3) + t.hash[at[longer] + k])
                 size[longer] += 1
-                if k == ROUTE_WORDS - 1:
-                    route = own.copy()
             _, first, n = _distinct(own + size.astype(np.uint64))
-            at, size, route = at[first], size[first], route[first]
-            columns = [pa.array(route.view(np.int64)), t.langs.take(pa.array(t.lang[at])), _phrases(t, at, size), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, ["route", "lang", "phrase", "n"])
+            at, size = at[first], size[first]
+            columns = [pa.array(is_hot[at]), t.langs.take(pa.array(t.lang[at])), _phrases(t, at, size), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["hot", "lang", "phrase", "n"])
 
     return run
 
@@ -195,7 +203,12 @@ def _count_phrases(table: pa.Table, least: list[int]) -> pa.RecordBatch:
 
 def _sorter(min_count: int):
     """Phrase counts of suffixes that arrive ordered by route."""
-    whole = [1] * ROUTE_WORDS + [min_count] * (1 + MAX_WORDS - ROUTE_WORDS)
+    whole, split, partial = [min_count] * (1 + MAX_WORDS), [1] * 3 + [min_count] * (MAX_WORDS - 2), [1] * (1 + MAX_WORDS)
+
+    def count(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        # What begins with a hot pair goes on in other tasks, so that pair is counted whatever its share here.
+        yield _count_phrases(table.filter(pc.invert(table["hot"])), whole)
+        yield _count_phrases(table.filter(table["hot"]), split)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows, going_on = [], 0, None
@@ -209,16 +222,18 @@ def _sorter(min_count: int):
             cut = int(np.searchsorted(route, route[-1]))
             if cut == 0 or route[0] == going_on:
                 # A route too long for one sort gives partial counts, so nothing in it is abandoned.
-                yield _count_phrases(table, [1] * (1 + MAX_WORDS))
+                yield _count_phrases(table, partial)
                 held, rows, going_on = [], 0, route[-1]
             else:
-                yield _count_phrases(table.slice(0, cut), whole)
+                yield from count(table.slice(0, cut))
                 held, going_on = table.slice(cut).to_batches(), None
                 rows = len(table) - cut
         if rows:
             table = pa.Table.from_batches(held)
-            partial = table["route"][0].as_py() == going_on
-            yield _count_phrases(table, [1] * (1 + MAX_WORDS) if partial else whole)
+            if table["route"][0].as_py() == going_on:
+                yield _count_phrases(table, partial)
+            else:
+                yield from count(table)
 
     return run
 
@@ -242,14 +257,16 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     """
     folder = new_run_dir(docs.sparkSession, "collocations")
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANG)).alias("lang"), "text")
-    words = map_batches(docs, _count_words, "lang string, phrase string, hash long, n long")
-    words = stage(words.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n")), f"{folder}/words")
+    words = map_batches(docs, _count_words, "lang string, phrase string, n long")
+    words = stage(words.groupBy("lang", "phrase").agg(F.sum("n").alias("n")), f"{folder}/words")
     frequent = words.where(F.col("n") >= min_count)
-    known = _bitmap(frequent)
+    known = _bitmap(map_batches(frequent.select("lang", F.col("phrase").alias("text")), _hash_words, "hash long"))
     pairs = map_batches(docs, _pair_counter(known), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    cutter = _suffix_cutter(known, _bitmap(pairs.where(F.col("n") >= min_count)))
-    suffixes = map_batches(docs, cutter, "route long, lang string, phrase string, n long")
-    ordered = suffixes.repartition("route").sortWithinPartitions("route")
+    pairs = stage(pairs.where(F.col("n") >= min_count), f"{folder}/pairs")
+    cutter = _suffix_cutter(known, _bitmap(pairs), _bitmap(pairs.where(F.col("n") >= HOT_PAIR)))
+    suffixes = map_batches(docs, cutter, "hot boolean, lang string, phrase string, n long")
+    route = F.xxhash64("lang", F.expr("substring_index(phrase, ' ', if(hot, 3, 2))"))
+    ordered = suffixes.repartition(route).withColumn("route", route).sortWithinPartitions("route")
     parts = ordered.mapInArrow(_sorter(min_count), "lang string, phrase string, n long")
     longer = parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     size = (F.regexp_count("phrase", F.lit(" ")) + 1).alias("words")

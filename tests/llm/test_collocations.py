@@ -49,8 +49,9 @@ def texts(n=300):
     return made + [(None, "en", "x"), ("", None, "x"), (" .. ", "leer", "x"), ("na " * 3000, "en", "x"), *made[:5] * 3]
 
 
-@pytest.mark.parametrize("sort_rows, text_bytes", [(1 << 19, 4 << 20), (7, 500)])
-def test_equals_plain_counting(spark, monkeypatch, sort_rows, text_bytes):
+@pytest.mark.parametrize("sort_rows, text_bytes, hot", [(1 << 19, 4 << 20, 1 << 20), (7, 500, 1 << 20), (50, 500, 20)])
+def test_equals_plain_counting(spark, monkeypatch, sort_rows, text_bytes, hot):
+    monkeypatch.setattr(co, "HOT_PAIR", hot)
     monkeypatch.setattr(co, "SORT_ROWS", sort_rows)
     monkeypatch.setattr(co, "TEXT_BYTES", text_bytes)
     rows = texts()
