@@ -17,7 +17,16 @@ from plantpulse.schemas import METRICS
 from plantpulse.session import new_run_dir, use_utc
 from plantpulse.sinks.tables import stage
 from plantpulse.sinks.topics import envelopes, write_topic
-from plantpulse.sources.plant_csv import PLANT_COLUMNS, data_lines, number, plant_lines, plant_readings
+from plantpulse.sources.plant_csv import (
+    PLANT_COLUMNS,
+    data_lines,
+    export_lines,
+    line_readings,
+    number,
+    only_data,
+    plant_lines,
+    plant_readings,
+)
 from plantpulse.sources.tables import read_table
 
 
@@ -38,10 +47,25 @@ def plant_history_load(spark: SparkSession, tables_dir: str, table_dir: str | No
     timestamp and the three metrics.  The table goes to ``table_dir`` (a new
     folder under the work root when not given).
     """
-    typed = plant_readings(_files(spark, tables_dir)).withColumn("id", F.expr("uuid()"))
-    typed = typed.select("path", "line_no", "id", "time", "event_ts", "motor_power", "pressure", "temperature")
     target = table_dir or f"{new_run_dir(spark, 'plant_history_load')}/readings"
-    return stage(typed, target)
+    return _store(plant_readings(_files(spark, tables_dir)), target)
+
+
+def _store(readings: DataFrame, target: str) -> DataFrame:
+    typed = readings.withColumn("id", F.expr("uuid()"))
+    return stage(typed.select("path", "line_no", "id", "time", "event_ts", "motor_power", "pressure", "temperature"), target)
+
+
+def load_export_folder(spark: SparkSession, folder: str, table_dir: str | None = None, pattern: str = "*.csv") -> DataFrame:
+    """Load a folder of exports of any size, such as years in one file, into a typed readings table.
+
+    Rows are those of :func:`plant_history_load`, with the file's address as
+    ``path``.  Many tasks share a large file.
+    """
+    use_utc(spark)
+    run = new_run_dir(spark, "load_export_folder")
+    lines = export_lines(spark, folder, f"{run}/staging", pattern)
+    return _store(line_readings(only_data(lines)), table_dir or f"{run}/readings")
 
 
 def plant_csv_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

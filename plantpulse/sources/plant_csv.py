@@ -3,18 +3,20 @@
 Exports come with ``;`` or ``,`` separators (the header line shows which),
 with or without a UTF-8 BOM, with LF or CRLF line ends, and with dirt: empty
 cells, short lines, ``--`` for a missing temperature, a minute exported twice
-and the header repeated in the middle.  Files are read whole (``wholetext``)
-and split into physical lines with ``posexplode``, so each file is handled by
-one task and the work per task is bounded by the size of one export.
+and the header repeated in the middle.  Daily exports are read whole
+(``wholetext``) and split into physical lines with ``posexplode``, one task a
+file.  :func:`export_lines` reads exports of any size, each by as many tasks as
+it has blocks, and gives the same lines with the same numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.clock import plant_time
 from plantpulse.operators.readings import rows_where
+from plantpulse.sinks.tables import stage
 
 # Header of a plant export, in file order: the plant clock FECHA and thirteen
 # numeric instrument columns.  'ª' is U+00AA.
@@ -78,6 +80,11 @@ def plant_lines(files: DataFrame) -> DataFrame:
     # A body ending in a line break leaves one empty piece after it, which is
     # not a line of the file.  An empty file counts as an empty header.
     lines = raw.where(~((F.col("_pos") > 0) & (F.col("_pos") == F.col("_n_pieces") - 1) & (F.col("_line") == "")))
+    return _classified(lines.withColumn("line_no", F.col("_pos") + 1))
+
+
+def _classified(lines: DataFrame) -> DataFrame:
+    # Physical lines (path, line_no, has_bom, _header_text, _line) split into cells.
     lines = lines.withColumn("text", _clean(F.col("_line")))
     sep = F.when(F.col("_header_text").contains(";"), F.lit(";")).otherwise(F.lit(","))
     lines = lines.withColumn("separator", sep)
@@ -89,7 +96,7 @@ def plant_lines(files: DataFrame) -> DataFrame:
     pattern = F.when(F.col("separator") == ";", F.lit(";")).otherwise(F.lit(","))
     return lines.select(
         "path",
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
+        F.col("line_no").cast("int").alias("line_no"),
         "separator",
         "has_bom",
         kind.alias("kind"),
@@ -98,13 +105,58 @@ def plant_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def export_lines(spark: SparkSession, folder: str, staging: str, pattern: str = "*.csv") -> DataFrame:
+    """Every physical line of the uncompressed exports in a folder, as :func:`plant_lines` gives them.
+
+    Spark deals each file to tasks in blocks, and no task knows how many lines
+    precede its block.  The lines are therefore written once to ``staging``
+    with their block; a line's number is its place in the block plus the lines
+    of the blocks before, a running sum over one row a block.  Empty files give
+    no line.
+    """
+    text = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    lines = stage(
+        text.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_size").alias("_size"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("_line"),
+        ),
+        f"{staging}/lines",
+    )
+    per_block = lines.groupBy("path", "_size", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"), F.sum(F.octet_length("_line") + 1).alias("_bytes")
+    )
+    in_file = Window.partitionBy("path")
+    before = in_file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = per_block.select(
+        "path",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        # The line reader drops a BOM; its three bytes are what the lines and their ends leave of the file's size.
+        (F.col("_size") - F.sum("_bytes").over(in_file) >= 2).alias("has_bom"),
+    )
+    # Read back, the table of blocks has a known size, by which Spark chooses to broadcast it or not.
+    blocks = stage(blocks, f"{staging}/blocks")
+    top = lines.where("_block = 0").join(blocks.where("_block = 0").select("path", "_first"), "path").where("_row = _first")
+    headers = stage(top.select("path", _clean(F.col("_line")).alias("_header_text")), f"{staging}/headers")
+    numbered = lines.join(blocks, ["path", "_block"]).join(headers, "path")
+    return _classified(numbered.withColumn("line_no", F.col("_before") + F.col("_row") - F.col("_first") + 1))
+
+
 def data_lines(files: DataFrame) -> DataFrame:
-    """The data lines of every export (headers and empty lines left out).
+    """The data lines of every export (headers and empty lines left out)."""
+    return only_data(plant_lines(files))
+
+
+def only_data(lines: DataFrame) -> DataFrame:
+    """The data lines among classified lines.
 
     Filtered through a generator, so the line cleaning is not repeated under
     a pushed-down filter.
     """
-    lines = plant_lines(files)
     return rows_where(lines, F.col("kind") == "data", ["path", "line_no", "separator", "has_bom", "fields", "header"])
 
 
@@ -120,12 +172,16 @@ def number(text: Column) -> Column:
 
 
 def plant_readings(files: DataFrame) -> DataFrame:
-    """Typed readings from plant exports, one per data line (repeats included).
+    """Typed readings from plant exports, one per data line; columns as in :func:`line_readings`."""
+    return line_readings(data_lines(files))
+
+
+def line_readings(data: DataFrame) -> DataFrame:
+    """Typed readings from data lines, one each (repeats included).
 
     Columns: path, line_no, time (FECHA text), event_ts (UTC, NULL when
     unreadable), motor_power, pressure, temperature.
     """
-    data = data_lines(files)
     fecha = F.col("fields")[0]
     return data.select(
         "path",

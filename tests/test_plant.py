@@ -195,3 +195,34 @@ def test_empty_export_is_reported(spark, tmp_path):
     spark.createDataFrame([("empty.csv", "")], "path string, body string").write.parquet(f"{tmp_path}/plant_files.parquet")
     (row,) = plant.plant_csv_validation(spark, str(tmp_path)).collect()
     assert (row.path, row.n_data_lines, row.n_header_repeats, row.n_repeated_minutes) == ("empty.csv", 0, 0, 0)
+
+
+def test_export_read_in_blocks_keeps_its_lines(spark, tmp_path):
+    from plantpulse.sources.plant_csv import export_lines, plant_lines, read_plant_files
+
+    folder = tmp_path / "years"
+    folder.mkdir()
+    rows = DIRTY.split("\n", 1)[1] + "\n"
+    (folder / "long.csv").write_bytes((DIRTY + "\n" + rows * 40).encode("utf-8"))
+    (folder / "dirty.csv").write_bytes(DIRTY.encode("utf-8"))
+    (folder / "clean.csv").write_bytes(CLEAN.encode("utf-8"))
+    (folder / "empty.csv").write_bytes(b"")
+    whole = plant_lines(read_plant_files(spark, str(folder))).where("path NOT LIKE '%/empty.csv'")
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "700")
+    try:
+        lines = export_lines(spark, str(folder), str(tmp_path / "staging"))
+        got = lines.collect()
+    finally:
+        spark.conf.set(name, before)
+    assert spark.read.parquet(str(tmp_path / "staging" / "blocks")).count() > 20
+    order = lambda r: (r.path, r.line_no)
+    assert sorted(got, key=order) == sorted(whole.collect(), key=order)
+
+
+def test_folder_of_exports_loads_like_the_table(spark, built_dir, tmp_path):
+    (tmp_path / "a.csv").write_bytes(DIRTY.encode("utf-8"))
+    (tmp_path / "b.csv").write_bytes(CLEAN.encode("utf-8"))
+    rows = lambda df: sorted(repr((r.path.rsplit("/", 1)[-1], r.line_no, r.time, r.event_ts, r.motor_power, r.pressure, r.temperature)) for r in df.collect())
+    assert rows(plant.load_export_folder(spark, str(tmp_path))) == rows(plant.plant_history_load(spark, built_dir)) != []
