@@ -6,9 +6,9 @@ ranks (a mergeable sketch, combined map-side).  The second joins the bracket
 back and, in one aggregation, counts the values below it and counts each
 distinct value inside it.  The bracket spans a small fraction of each group's
 ranks, so a group holding a third of all rows still sends only a handful of
-(value, count) pairs to its final task.  The per-group summary is joined by
-shuffle; adaptive execution turns it into a broadcast when its measured size
-is small.
+(value, count) pairs to its final task.  The per-group summary is written once
+and read back: its size is then known, and Spark broadcasts it if it is small,
+so that the values need not meet by group.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantpulse.session import new_run_dir
+from plantpulse.sinks.tables import stage
+
 SKETCH_ACCURACY = 10_000
 _MARGIN = 5.0 / SKETCH_ACCURACY
 
@@ -49,6 +52,7 @@ def exact_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
         F.max("_v").alias("max"),
         F.percentile_approx("_v", [lo_q, hi_q], SKETCH_ACCURACY).alias("_br"),
     ).select(*keys, "n", "min", "max", F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi"))
+    summary = stage(summary, f"{new_run_dir(df.sparkSession, 'exact_median')}/summary")
 
     j = null_safe_join(v, summary.select(*keys, "_lo", "_hi"), keys)
     # One aggregation: the values below the bracket collapse into a single

@@ -43,55 +43,44 @@ def status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def red_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Maximal runs of red alerts of one metric in consecutive minutes.
+    """Maximal runs of red alerts of one metric in consecutive minutes, with the largest mean of each."""
+    return streaks(machine_alerts(spark, tables_dir).where(F.col("status").endswith("_red")))
 
-    A red minute starts a streak when the minute before is not red for that
-    metric, and ends one when the minute after is not.  Starts and ends
-    alternate in time, so each start's next boundary event is its end.  The
-    largest mean of a streak comes from a range join done as an equi-join on
-    (metric, day) over the days each streak covers.
+
+def streaks(alerts: DataFrame) -> DataFrame:
+    """Runs of consecutive minutes per metric, from at most one row a metric and minute.
+
+    Runs are first found within each day.  Only those that touch midnight, two
+    a day at most, can go on in the next day; they are then chained in time
+    order.
     """
-    alerts = machine_alerts(spark, tables_dir)
-    red = alerts.where(F.col("status").endswith("_red")).select("metric", "window_start", "mean")
-    nb = with_next(with_previous(red, ["metric"], "window_start", []), ["metric"], "window_start", [])
-    minute_before = shift(F.col("window_start"), -60)
-    minute_after = shift(F.col("window_start"), 60)
-    is_start = F.col("prev_window_start").isNull() | (F.col("prev_window_start") != minute_before)
-    is_end = F.col("next_window_start").isNull() | (F.col("next_window_start") != minute_after)
-    events = nb.select(
-        "metric",
-        F.inline(
-            F.array(
-                F.struct(F.col("window_start").alias("ts"), F.lit(0).alias("kind"), is_start.alias("keep")),
-                F.struct(F.col("window_start").alias("ts"), F.lit(1).alias("kind"), is_end.alias("keep")),
-            )
-        ),
-    ).where("keep").drop("keep")
-    paired = with_next(events, ["metric"], "ts", ["kind"], tiebreak=["kind"])
-    streaks = paired.where(F.col("kind") == 0).select(
-        "metric", F.col("ts").alias("streak_start"), F.col("next_ts").alias("_last")
+    day = Window.partitionBy("metric", "_day").orderBy("window_start")
+    minute = F.unix_micros("window_start") / F.lit(MINUTE_MICROS)
+    dated = alerts.select("metric", "window_start", "mean", window_start(F.col("window_start"), 86_400).alias("_day"))
+    runs = (
+        dated.withColumn("_run", minute.cast("bigint") - F.row_number().over(day))
+        .groupBy("metric", "_day", "_run")
+        .agg(
+            F.min("window_start").alias("streak_start"),
+            shift(F.max("window_start"), 60).alias("streak_end"),
+            F.count(F.lit(1)).alias("n_windows"),
+            F.max("mean").alias("max_mean"),
+        )
     )
-    n = ((F.unix_micros("_last") - F.unix_micros("streak_start")) / F.lit(MINUTE_MICROS)).cast("bigint") + 1
-    day = F.make_dt_interval(days=F.lit(1))
-    covered = streaks.select(
-        "metric",
-        "streak_start",
-        "_last",
-        F.explode(F.sequence(window_start(F.col("streak_start"), 86_400), window_start(F.col("_last"), 86_400), day)).alias(
-            "_day"
-        ),
-    )
-    red_days = red.withColumn("_day", window_start(F.col("window_start"), 86_400))
-    inside = covered.join(red_days, ["metric", "_day"]).where(
-        (F.col("window_start") >= F.col("streak_start")) & (F.col("window_start") <= F.col("_last"))
-    )
-    peaks = inside.groupBy("metric", "streak_start").agg(F.max("mean").alias("max_mean"))
-    return streaks.join(peaks, ["metric", "streak_start"]).select(
-        "metric",
-        "streak_start",
-        shift(F.col("_last"), 60).alias("streak_end"),
-        n.alias("n_windows"),
-        "max_mean",
+    at_midnight = (F.col("streak_start") == F.col("_day")) | (F.col("streak_end") == shift(F.col("_day"), 86_400))
+    runs = runs.withColumn("_within", F.when(~at_midnight, F.col("_day")))
+    order = Window.partitionBy("metric", "_within").orderBy("streak_start")
+    goes_on = F.lag("streak_end").over(order).eqNullSafe(F.col("streak_start"))
+    chained = runs.withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn("_chain", F.sum("_new").over(order))
+    return (
+        chained.groupBy("metric", "_within", "_chain")
+        .agg(
+            F.min("streak_start").alias("streak_start"),
+            F.max("streak_end").alias("streak_end"),
+            F.sum("n_windows").alias("n_windows"),
+            F.max("max_mean").alias("max_mean"),
+        )
+        .drop("_within", "_chain")
     )
 
 

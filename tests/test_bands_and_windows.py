@@ -132,3 +132,29 @@ def test_sliding_means_match_brute_force(spark):
     for k in exp:
         assert got[k][1] == exp[k][1]
         assert ref.same_float(got[k][0], exp[k][0]) or (math.isnan(got[k][0]) and math.isnan(exp[k][0]))
+
+
+def test_streaks_go_on_over_midnight(spark):
+    """A run over three days, runs that only end or begin at midnight, a gap, and a NaN mean."""
+    from plantpulse.plans.timeline import streaks
+
+    day = dt.datetime(2031, 7, 2)
+    minutes = {
+        "pressure": [*range(1430, 2 * 1440 + 5), *range(3 * 1440 - 2, 3 * 1440), *range(4 * 1440, 4 * 1440 + 3)],
+        "temperature": [0, 1, 700, 702, 703, 1439, 1441],
+    }
+    rows = [(m, day + dt.timedelta(minutes=k), float("nan") if k == 702 else float(k)) for m, ks in minutes.items() for k in ks]
+    got = streaks(spark.createDataFrame(rows, "metric string, window_start timestamp, mean double"))
+    start = (F.unix_micros("streak_start") - F.unix_micros(F.lit(day))) / 60_000_000
+    end = (F.unix_micros("streak_end") - F.unix_micros(F.lit(day))) / 60_000_000
+    found = got.select("metric", start.cast("int"), end.cast("int"), "n_windows", F.col("max_mean").cast("string")).collect()
+    assert sorted(map(tuple, found)) == [
+        ("pressure", 1430, 2885, 1455, "2884.0"),
+        ("pressure", 4318, 4320, 2, "4319.0"),
+        ("pressure", 5760, 5763, 3, "5762.0"),
+        ("temperature", 0, 2, 2, "1.0"),
+        ("temperature", 700, 701, 1, "700.0"),
+        ("temperature", 702, 704, 2, "NaN"),
+        ("temperature", 1439, 1440, 1, "1439.0"),
+        ("temperature", 1441, 1442, 1, "1441.0"),
+    ]
